@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenlog.session import ensure_checkpoint_dir
+
 
 def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
                    partitions: int | None = None) -> DataFrame:
@@ -14,12 +16,16 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     A global ``row_number()`` window would pull every row into one task.  Here
     the rows are range-partitioned on the order, numbered inside each range,
     and shifted by the sizes of the ranges before them (a table with one row per
-    range, broadcast)."""
+    range, broadcast).  The numbered rows are checkpointed once, because range
+    bounds come from sampling shuffled data and a second evaluation could cut
+    the ranges differently from the first."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ).checkpoint(eager=True)
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0))
