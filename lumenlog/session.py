@@ -51,6 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     conf_root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
+    if not conf_root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private
+        # folder of this machine serves, as it would for any local job.
+        import tempfile
+        conf_root = tempfile.mkdtemp(prefix="lumenlog-checkpoints-")
     if not conf_root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
