@@ -24,5 +24,5 @@ def ingest_access_log(lines: DataFrame, line_col: str = "line",
     if report is not None:
         src = src.observe(report, F.count_if(~valid).alias("dropped"))
     return src.where(valid).select(*[
-        F.regexp_extract(line, ACCESS_LOG_PATTERN, i + 1).cast(t).alias(name)
+        F.regexp_extract(line, ACCESS_LOG_PATTERN, i + 1).try_cast(t).alias(name)
         for i, (name, t) in enumerate(ACCESS_COLUMNS)])
