@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.functions.parsing import decimal_number, millis17
-from lumenlog.session import bounded_broadcast
+from lumenlog.session import bounded_broadcast, materialize
 from lumenlog.sources.recharge import ingest_recharge_json
 from lumenlog.sources.tables import read_table
 
@@ -145,12 +145,12 @@ def recharge_latency(base: DataFrame) -> DataFrame:
 
 
 def _entries(df: DataFrame, key: Column, pairs: list[tuple[Column, Column]]) -> DataFrame:
-    out = None
-    for field, value in pairs:
-        part = df.select(key.alias("key"), field.alias("field"),
-                         value.cast("bigint").cast("string").alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """One ``(key, field, value)`` row per pair and input row: a single
+    projection and explode, so the input is read once for all fields."""
+    entries = F.array(*[F.struct(key.alias("key"), field.alias("field"),
+                                 value.cast("bigint").cast("string").alias("value"))
+                        for field, value in pairs])
+    return df.select(F.inline(entries))
 
 
 def recharge_serving_view(daily: DataFrame, hourly: DataFrame, by_province: DataFrame,
@@ -263,8 +263,10 @@ def latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole dashboard layout from one parse of the topic: the four reports
-    are sums of one fine-grained rollup, whose shuffle Spark reuses."""
-    fine = recharge_rollup(recharge_measures(_events(spark, tables_dir)))
+    are sums of one fine-grained rollup.  The rollup (at most one row per
+    minute and province) is checkpointed once, so the messages are parsed once
+    rather than once per report."""
+    fine = materialize(recharge_rollup(recharge_measures(_events(spark, tables_dir))))
     return recharge_serving_view(recharge_daily(fine), recharge_hourly(fine),
                                  recharge_by_province(fine, _provinces(spark, tables_dir)),
                                  recharge_per_minute(fine))

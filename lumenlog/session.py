@@ -75,6 +75,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small intermediate results that several branches of a plan read: each
+    branch then scans the stored copy instead of recomputing the whole input,
+    and a lost executor costs a re-read, not a recomputation."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Return ``broadcast(dim)`` if it holds at most ``max_rows`` rows.
 
