@@ -14,18 +14,22 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     total order, e.g. end with a unique key).
 
     A global ``row_number()`` window would pull every row into one task.  Here
-    the rows are range-partitioned on the order, numbered inside each range,
-    and shifted by the sizes of the ranges before them (a table with one row per
-    range, broadcast).  The numbered rows are checkpointed once, because range
-    bounds come from sampling shuffled data and a second evaluation could cut
-    the ranges differently from the first."""
+    the rows are range-partitioned on the order and sorted inside each range;
+    a row's place in its range comes from ``monotonically_increasing_id`` (the
+    partition index in the upper bits, the row's index in the partition below),
+    so no second shuffle is needed.  Each range is then shifted by the sizes of
+    the ranges before it (a table with one row per range, broadcast).  The
+    numbered rows are checkpointed once, because range bounds come from sampling
+    shuffled data and a second evaluation could cut the ranges differently."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    ).checkpoint(eager=True)
+    pid = F.spark_partition_id()
+    local = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+             .withColumn("_range", pid)
+             .withColumn("_local", F.monotonically_increasing_id()
+                         - F.shiftleft(pid.cast("bigint"), 33) + 1)
+             .checkpoint(eager=True))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0))
