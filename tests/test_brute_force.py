@@ -60,3 +60,49 @@ def test_geohash_cells(spark, folder):
     assert sorted((r.long, r.lat) for r in got) == sorted(points)
     for r in got:
         assert r.geohash == brute_geohash(float(r.long), float(r.lat), 8)
+
+
+def _reply_label(status, body):
+    import json
+    if status != 200 or body is None:
+        return None
+    prefix = "renderReverse&&renderReverse("
+    if body.startswith(prefix):
+        body = body[len(prefix):]
+        if body.endswith(")"):
+            body = body[:-1]
+    try:
+        j = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(j, dict) or j.get("status") != 0:
+        return None
+    result = j.get("result") or {}
+    business = result.get("business")
+    if business:
+        return business.replace(",", ";")
+    tags = {p.get("tag") for p in (result.get("pois") or []) if isinstance(p, dict)}
+    label = ";".join(sorted(t for t in tags if t))
+    return label or None
+
+
+def test_business_areas(spark, folder):
+    con = duck_over(folder)
+    points = con.execute(geo.GEO_DISTINCT_POINTS_SQL).fetchall()
+    labels = {}
+    for lng, lat, status, body in con.execute(
+            "SELECT lng, lat, http_status, body FROM geo_responses").fetchall():
+        label = _reply_label(status, body)
+        if label is not None:
+            labels.setdefault((lng, lat), []).append(label)
+    best = {}
+    for lon, lat in points:
+        if (lon, lat) not in labels:
+            continue
+        cell = brute_geohash(float(lon), float(lat), 8)
+        cand = (float(lon), float(lat), min(labels[(lon, lat)]))
+        if cell not in best or cand < best[cell]:
+            best[cell] = cand
+    want = {cell: c[2] for cell, c in best.items()}
+    got = {r.geohash: r.business for r in geo.cell_business(spark, folder).collect()}
+    assert got == want
