@@ -46,7 +46,10 @@ def ingest_recharge_json(msgs: DataFrame, value_col: str = "value",
     Messages that are not JSON objects are dropped; with ``report`` their number
     is recorded as ``not_object`` (and all messages as ``messages``)."""
     keep = ["kafka_partition", "kafka_offset"] if keep is None else keep
-    parsed = msgs.select(*keep, parsed_message(F.col(value_col)).alias("_m"))
+    # The parsed struct comes out of a one-element explode: a filter on a
+    # generated column is not pushed below the generator, so the optimizer
+    # cannot inline (and so repeat) the JSON parse inside the filter.
+    parsed = msgs.select(*keep, F.explode(F.array(parsed_message(F.col(value_col)))).alias("_m"))
     if report is not None:
         parsed = parsed.observe(report, F.count(F.lit(1)).alias("messages"),
                                 F.count_if(~is_object(F.col("_m"))).alias("not_object"))

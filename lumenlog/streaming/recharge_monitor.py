@@ -2,13 +2,15 @@
 per-province and per-minute recharge totals current.
 
 Each micro-batch is parsed once and rolled up to (day, hour, minute, province
-code); that one small table of partial sums is stored under the batch id, with
-one write per batch.  A replayed batch rewrites the same partial sums, so no
-total ever doubles; a message days late simply adds to the buckets of its own
-request time, so no lateness limit or watermark is needed and the stream keeps
-no state at all.  The four reports are sums of the stored rollup, and the
-dashboard layout is computed from them on read, with province names from the
-current code dictionary.
+code); the rollup is cached and the four result tables (daily, hourly,
+province, minute) receive that batch's partial sums under its batch id.  The
+four writes are small (at most one row per minute and province the batch
+touched) and independent, so they are submitted as concurrent Spark jobs and a
+batch costs about one write.  A replayed batch rewrites the same partial sums,
+so no total ever doubles; a message days late simply adds to the buckets of its
+own request time, so no lateness limit or watermark is needed and the stream
+keeps no state at all.  The totals are the sums over batches, and the dashboard
+layout is computed from them on read.
 
 Malformed messages are counted through named observations on the stream
 (``recharge_messages``: messages / not_object; ``recharge_orders``: malformed),
@@ -17,62 +19,95 @@ reported in each batch's progress.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lumenlog.plans.recharge import (MONEY, recharge_by_province, recharge_daily,
-                                     recharge_hourly, recharge_measures, recharge_per_minute,
-                                     recharge_rollup, recharge_serving_view)
-from lumenlog.session import materialize
+from lumenlog.plans.recharge import (MONEY, recharge_by_province, recharge_hourly,
+                                     recharge_measures, recharge_rollup, recharge_serving_view)
 from lumenlog.sources.recharge import ingest_recharge_json
 from lumenlog.streaming.sinks import BatchTable
 
-ROLLUP_KEYS = ["day", "hour", "minute", "province_code"]
-ROLLUP_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in ROLLUP_KEYS]
-    + [T.StructField("total", T.LongType()), T.StructField("success", T.LongType()),
-       T.StructField("money", T.DecimalType(38, 6)),
-       T.StructField("duration_ms", T.LongType())])
+_S, _L, _M = T.StringType(), T.LongType(), T.DecimalType(38, 6)
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+# The four result tables: schema and key columns.
+TABLES = {
+    "daily": (_schema(("day", _S), ("total", _L), ("success", _L), ("money", _M),
+                      ("duration_ms", _L)), ["day"]),
+    "hourly": (_schema(("day", _S), ("hour", _S), ("total", _L), ("success", _L)),
+               ["day", "hour"]),
+    "province": (_schema(("day", _S), ("province", _S), ("success", _L)), ["day", "province"]),
+    "minute": (_schema(("day", _S), ("hour", _S), ("minute", _S), ("success", _L), ("money", _M)),
+               ["day", "hour", "minute"]),
+}
+
+
+def _tables(out: str) -> dict[str, BatchTable]:
+    return {name: BatchTable(f"{out.rstrip('/')}/{name}", schema)
+            for name, (schema, _) in TABLES.items()}
 
 
-def _rollup_table(out: str) -> BatchTable:
-    return BatchTable(f"{out.rstrip('/')}/rollup", ROLLUP_SCHEMA)
+def _exact_daily(fine: DataFrame) -> DataFrame:
+    """Daily partial sums with money kept exact (the reports turn it into a
+    double only after summing over batches)."""
+    return fine.groupBy("day").agg(
+        F.sum("total").alias("total"), F.sum("success").alias("success"),
+        F.sum("money").cast(MONEY).alias("money"), F.sum("duration_ms").alias("duration_ms"))
 
 
-def start_recharge_monitor(messages: DataFrame, out: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+def _exact_minutes(fine: DataFrame) -> DataFrame:
+    return fine.groupBy("day", "hour", "minute").agg(
+        F.sum("success").alias("success"), F.sum("money").cast(MONEY).alias("money"))
+
+
+def batch_results(fine: DataFrame, provinces: DataFrame) -> dict[str, DataFrame]:
+    """One batch's partial sums for each result table, from its rollup."""
+    return {"daily": _exact_daily(fine), "hourly": recharge_hourly(fine),
+            "province": recharge_by_province(fine, provinces), "minute": _exact_minutes(fine)}
+
+
+def start_recharge_monitor(messages: DataFrame, provinces: DataFrame, out: str,
+                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the monitor over a message stream (see ``read_message_stream``)."""
     events = ingest_recharge_json(messages, report="recharge_messages")
     base = recharge_measures(events, report="recharge_orders")
-    table = _rollup_table(out)
+    tables = _tables(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A batch's partial sums hold at most one row per minute and province
-        # it touched, so one file is enough.
-        fine = recharge_rollup(batch).withColumn("money", F.col("money").cast(MONEY))
-        table.write(fine, batch_id, files=1)
+        fine = recharge_rollup(batch).persist()
+        try:
+            fine.count()  # parse the batch once, before the writes share it
+            # The rollup is small, so each table's sums are taken in one task
+            # over one partition of it: no shuffle per table.
+            results = batch_results(fine.coalesce(1), provinces)
+            with ThreadPoolExecutor(max_workers=len(results)) as pool:
+                jobs = [pool.submit(tables[name].write, df, batch_id, 1)
+                        for name, df in results.items()]
+                for job in jobs:
+                    job.result()
+        finally:
+            fine.unpersist()
 
     w = (base.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(**(trigger or {"processingTime": "2 seconds"})))
     return w.start()
 
 
-def monitor_rollup(spark: SparkSession, out: str) -> DataFrame:
-    """The stored partial sums added up over batches."""
-    return _rollup_table(out).read_summed(spark, ROLLUP_KEYS)
-
-
-def monitor_totals(spark: SparkSession, out: str, provinces: DataFrame) -> dict[str, DataFrame]:
-    """The four reports over everything the monitor has taken in."""
-    fine = materialize(monitor_rollup(spark, out))
-    return {"daily": recharge_daily(fine), "hourly": recharge_hourly(fine),
-            "province": recharge_by_province(fine, provinces),
-            "minute": recharge_per_minute(fine)}
+def monitor_totals(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The four result tables, summed over batches."""
+    return {name: table.read_summed(spark, TABLES[name][1])
+            for name, table in _tables(out).items()}
 
 
-def monitor_view(spark: SparkSession, out: str, provinces: DataFrame) -> DataFrame:
+def monitor_view(spark: SparkSession, out: str) -> DataFrame:
     """The dashboard layout ``(key, field, value)`` from the monitor's totals."""
-    t = monitor_totals(spark, out, provinces)
+    t = monitor_totals(spark, out)
     return recharge_serving_view(t["daily"], t["hourly"], t["province"], t["minute"])
