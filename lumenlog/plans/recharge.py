@@ -211,7 +211,7 @@ def minute_series(per_minute: DataFrame, day: str, end_minute: str, n: int = 10)
 # ---------------------------------------------------------------- entry points
 
 def _events(spark: SparkSession, tables_dir: str,
-            report: Observation | None = None) -> DataFrame:
+            report: Observation | str | None = None) -> DataFrame:
     msgs = read_table(spark, tables_dir, "recharge_msgs",
                       ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"])
     return ingest_recharge_json(msgs, report=report)
@@ -221,9 +221,12 @@ def _provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "province_codes", ["code", "name"])
 
 
-def recharge_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recharge topic as 21 string columns keyed by partition and offset."""
-    return _events(spark, tables_dir)
+def recharge_events(spark: SparkSession, tables_dir: str,
+                    report: Observation | str = "recharge_messages") -> DataFrame:
+    """The recharge topic as 21 string columns keyed by partition and offset;
+    messages that are not JSON objects are set aside and counted as
+    ``not_object`` under the observation ``report``."""
+    return _events(spark, tables_dir, report)
 
 
 def base_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

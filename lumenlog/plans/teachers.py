@@ -55,8 +55,13 @@ def top_teachers(counts: DataFrame, k: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- entry points
 
-def hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return subject_teacher_counts(teacher_hits(read_lines(spark, tables_dir, "teacher_hits")))
+def hit_counts(spark: SparkSession, tables_dir: str,
+               report: Observation | str = "teacher_hit_lines") -> DataFrame:
+    """Hits per (subject, teacher); the lines that are not URLs are counted as
+    ``not_url`` under the observation ``report`` (a name, reported with the
+    query's metrics, or an ``Observation`` to read after the action)."""
+    return subject_teacher_counts(teacher_hits(read_lines(spark, tables_dir, "teacher_hits"),
+                                               report=report))
 
 
 def top_two_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:

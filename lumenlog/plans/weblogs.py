@@ -5,7 +5,7 @@ combined row per task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.operators.ordering import top_k
@@ -45,8 +45,11 @@ def top_endpoints(access: DataFrame, k: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- entry points
 
-def access_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_access_log(read_lines(spark, tables_dir, "access_log"))
+def access_table(spark: SparkSession, tables_dir: str,
+                 report: Observation | str = "access_log_lines") -> DataFrame:
+    """The valid access-log lines as a typed table; the dropped lines are
+    counted as ``dropped`` under the observation ``report``."""
+    return ingest_access_log(read_lines(spark, tables_dir, "access_log"), report=report)
 
 
 def size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lumenlog.functions.parsing import double_or_zero, int_or_zero, millis17
@@ -247,7 +248,11 @@ def test_access_log_lines(spark):
         '5.6.7.8 id u [21/Jul/2014:10:00:01 -0800] "POST /x HTTP/1.0" 500 99999999999999999999 tail',
     ]
     df = spark.createDataFrame([(l,) for l in lines], "line string")
-    got = [tuple(r) for r in ingest_access_log(df).orderBy("ip_address").collect()]
+    seen = Observation("access")
+    # sorted here: a global sort samples its input in an extra job, which would
+    # run the observation twice
+    got = sorted(tuple(r) for r in ingest_access_log(df, report=seen).collect())
+    assert seen.get == {"dropped": 2}
     assert got == [("1.2.3.4", "-", "-", "21/Jul/2014:10:00:00 -0800", "GET", "/a/b",
                     "HTTP/1.1", 200, 512),
                    ("5.6.7.8", "id", "u", "21/Jul/2014:10:00:01 -0800", "POST", "/x",
