@@ -257,3 +257,18 @@ def test_access_log_lines(spark):
                     "HTTP/1.1", 200, 512),
                    ("5.6.7.8", "id", "u", "21/Jul/2014:10:00:01 -0800", "POST", "/x",
                     "HTTP/1.0", 500, None)]
+
+
+def test_read_delimited_separators(spark):
+    from lumenlog.sources.delimited import read_delimited
+    # made-up ratings lines: user::movie::rating::time, with odd rows
+    lines = spark.createDataFrame(
+        [("1::10::5::978300760",), ("2::11::x::1",), ("3::12",), ("4::13::+3::2::extra",),
+         ("",), (None,)], "line string")
+    got = read_delimited(lines, "::", {"user_id": (0, "bigint"), "movie_id": (1, "bigint"),
+                                       "rating": (2, "int")}, required=["rating"])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 10, 5), (4, 13, 3)]
+    tabbed = spark.createDataFrame([("a\tb\t\t",), ("c\td",)], "line string")
+    got = read_delimited(tabbed, "\t", {"x": (0, "string"), "z": (3, "string")},
+                         min_fields=1, drop_trailing_empty=True)
+    assert sorted(tuple(r) for r in got.collect()) == [("a", None), ("c", None)]
