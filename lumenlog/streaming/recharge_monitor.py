@@ -75,8 +75,16 @@ def batch_results(fine: DataFrame, provinces: DataFrame) -> dict[str, DataFrame]
 
 
 def start_recharge_monitor(messages: DataFrame, provinces: DataFrame, out: str,
-                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the monitor over a message stream (see ``read_message_stream``)."""
+                           checkpoint: str, trigger: dict | None = None,
+                           parse_partitions: int | None = None) -> StreamingQuery:
+    """Start the monitor over a message stream (see ``read_message_stream``).
+
+    ``parse_partitions`` spreads each batch's raw messages over that many tasks
+    before parsing; use it when the source hands over fewer partitions than
+    there are cores (a landing folder of single files, a topic with few
+    partitions).  A topic with many partitions needs no extra shuffle."""
+    if parse_partitions:
+        messages = messages.repartition(parse_partitions)
     events = ingest_recharge_json(messages, report="recharge_messages")
     base = recharge_measures(events, report="recharge_orders")
     tables = _tables(out)
