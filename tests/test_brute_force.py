@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck_over
+from tablecheck import data_root, duck_over
 from lumenlog.plans import geo, identity, profiles
 from test_operators import brute_components, brute_geohash
 
