@@ -21,11 +21,13 @@ def write_text(lines: DataFrame, path: str, line_col: str = "line") -> None:
 
 def write_grouped_sorted(df: DataFrame, path: str, group: str,
                          order: list) -> None:
-    """One output folder per value of ``group``, rows sorted inside each file.
-
-    Rows are hash-partitioned by the group, so every group is written by one
-    task and sorted within that task (the sort spills if a group is large).
-    The grouping column becomes the folder name, ``group=<value>``."""
-    (df.repartition(group)
-       .sortWithinPartitions(group, *order)
+    """One output folder per value of ``group``, its rows sorted under ``order``.
+
+    Rows are range-partitioned on ``(group, *order)`` and sorted within each
+    range, so a large group is split over several tasks instead of landing on
+    one.  Each task's file name carries its partition index, so a group
+    folder's files read in name order give the group's rows in order.  The
+    grouping column becomes the folder name, ``group=<value>``."""
+    (df.repartitionByRange(F.col(group), *order)
+       .sortWithinPartitions(F.col(group), *order)
        .write.mode("overwrite").partitionBy(group).parquet(path))
