@@ -272,3 +272,17 @@ def test_read_delimited_separators(spark):
     got = read_delimited(tabbed, "\t", {"x": (0, "string"), "z": (3, "string")},
                          min_fields=1, drop_trailing_empty=True)
     assert sorted(tuple(r) for r in got.collect()) == [("a", None), ("c", None)]
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    from lumenlog.session import bounded_broadcast
+    dim = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k long, v string")
+    facts = spark.range(200).withColumnRenamed("id", "k")
+
+    def broadcasts(d):
+        plan = facts.join(d, "k")._jdf.queryExecution().optimizedPlan().toString()
+        return "broadcast" in plan.lower()
+
+    assert broadcasts(bounded_broadcast(dim))
+    assert not broadcasts(bounded_broadcast(dim, max_rows=10))
+    assert not broadcasts(bounded_broadcast(dim, max_bytes=1000))
