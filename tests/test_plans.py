@@ -123,3 +123,29 @@ def test_person_profiles_keep_total_weight(spark, small):
     per_uid = profiles.profiles_table(spark, small).agg(F.sum("weight")).first()[0]
     per_person = identity.person_profiles(spark, small).agg(F.sum("weight")).first()[0]
     assert per_uid == per_person
+
+
+def test_region_report_is_one_replaced_json_file(spark, small, tmp_path):
+    out = str(tmp_path / "regions")
+    for _ in range(2):  # the second run replaces the first
+        back = ads.region_counts_report(spark, small, out)
+        files = glob.glob(f"{out}/part-*.json")
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8") as fh:
+            assert sum(1 for _ in fh) == back.count()
+
+
+def test_landed_messages_arrive_once(spark, tmp_path):
+    from lumenlog.streaming.messages import landed_messages, start_landing
+    from lumenlog.streaming.sources import read_table_stream
+
+    schema = "topic string, kafka_partition int, kafka_offset long, value string"
+    folder, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    rows = [("t", i % 2, i, f"m{i}" if i % 5 else "") for i in range(30)]
+    for part in (rows[:10], rows[10:20], rows[20:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(folder)
+    q = start_landing(read_table_stream(spark, folder, schema), out, ckpt,
+                      {"availableNow": True})
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in landed_messages(spark, out).collect())
+    assert got == sorted(rows)
