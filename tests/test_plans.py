@@ -149,3 +149,25 @@ def test_landed_messages_arrive_once(spark, tmp_path):
     q.awaitTermination()
     got = sorted(tuple(r) for r in landed_messages(spark, out).collect())
     assert got == sorted(rows)
+
+
+def test_jdbc_key_range_read_in_slices(spark):
+    import uuid
+
+    from lumenlog.sources.jdbc import read_jdbc, read_jdbc_range, write_jdbc
+
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
+    rows = [(i, f"line {i}") for i in range(-3, 40)]
+    write_jdbc(spark.createDataFrame(rows, "line_no long, line string"), url, "lines")
+    got = read_jdbc_range(spark, url, "lines", "line_no", 1, 5, 2)
+    assert got.rdd.getNumPartitions() == 2
+    assert sorted(tuple(r) for r in got.collect()) == [(i, f"line {i}") for i in range(1, 6)]
+    assert read_jdbc(spark, url, "lines", ["line"]).count() == len(rows)
+
+
+def test_daily_profiles_write_their_export_lines(spark, small, tmp_path):
+    out = str(tmp_path / "daily")
+    stored = profiles.daily_user_profiles(spark, small, out)
+    written = sorted(r.value for r in spark.read.text(f"{out}/lines").collect())
+    assert written == sorted(r.line for r in profiles.export_profiles(stored).collect())
+    assert stored.count() == profiles.profiles_table(spark, small).count()
