@@ -171,3 +171,31 @@ def test_daily_profiles_write_their_export_lines(spark, small, tmp_path):
     written = sorted(r.value for r in spark.read.text(f"{out}/lines").collect())
     assert written == sorted(r.line for r in profiles.export_profiles(stored).collect())
     assert stored.count() == profiles.profiles_table(spark, small).count()
+
+
+text_st = st.lists(st.text(alphabet="0123456789+-. e", max_size=12), min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=text_st)
+def test_lenient_ints_match_plain_python(spark, values):
+    import re
+
+    from lumenlog.functions.parsing import int_or_zero, whole_long
+
+    def as_int(s):
+        if re.fullmatch(r"[+-]?[0-9]+", s) and -(1 << 31) <= int(s) < (1 << 31):
+            return int(s)
+        return 0
+
+    def as_long(s):
+        if re.fullmatch(r"[+-]?[0-9]+", s) and -(1 << 63) <= int(s) < (1 << 63):
+            return int(s)
+        return None
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select("v", int_or_zero("v").alias("i"), whole_long("v").alias("l")).collect()
+    for r in got:
+        assert r.i == as_int(r.v)
+        assert r.l == as_long(r.v)
