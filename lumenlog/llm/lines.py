@@ -7,9 +7,10 @@ positions they cover are merged before lines are cut.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenlog.llm.spans import merged_spans
 from lumenlog.session import materialize
 from lumenlog.sources.tables import read_table
 
@@ -36,14 +37,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .where("first < last").select("window", "first")
     later = windows.join(first, "window").where(place > F.col("first")).select("doc_id", "digest", "pos") \
         .distinct()
-    by_place = Window.partitionBy("doc_id", "digest").orderBy("pos")
-    apart = F.coalesce(F.col("pos") - F.lag("pos").over(by_place) > WINDOW, F.lit(True))
-    return (later.withColumn("apart", apart.cast("int"))
-            .withColumn("run", F.sum("apart").over(by_place))
-            .groupBy("doc_id", "digest", "run")
-            .agg(F.min("pos").alias("start"), (F.max("pos") + WINDOW).alias("stop"))
-            .groupBy("doc_id", "digest")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+    return merged_spans(later.select("doc_id", "digest", F.col("pos").alias("start"),
+                                     (F.col("pos") + WINDOW).alias("stop")), "doc_id", "digest")
 
 
 def _kept_lines(lines: Column, spans: Column) -> Column:
