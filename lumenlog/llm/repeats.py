@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -286,24 +287,49 @@ def _without(raw: Column, spans: Column) -> Column:
         F.substring(raw, last + 1, F.octet_length(raw) - last))
 
 
+def text_between(text: Column, spans: Column) -> Column:
+    """``text`` without the byte runs ``spans``; a character that a run splits goes whole."""
+    @F.pandas_udf("string")
+    def run(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+        out = []
+        for value, cut in zip(texts, cuts):
+            raw, at, kept = value.encode(), 0, []
+            for span in cut:
+                start, stop = span["start"], span["stop"]
+                while start and raw[start] & 0xC0 == 0x80:
+                    start -= 1
+                while stop < len(raw) and raw[stop] & 0xC0 == 0x80:
+                    stop += 1
+                kept.append(raw[at:start])
+                at = stop
+            out.append(b"".join([*kept, raw[at:]]).decode())
+        return pd.Series(out, dtype=object)
+    return run(text, spans)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(doc_id, n_bytes, spans, kept)`` for every row of ``docs`` (doc_id, text).
+    """The rows of ``docs`` with ``n_bytes``, ``spans`` and ``kept`` after their columns.
 
     ``spans`` are the removed byte runs: all that is covered by a string of ``length``
     bytes that starts anywhere else too, its own text included.  ``kept`` is what remains
-    of the UTF-8 bytes.  A null text counts as empty; shorter texts stay whole; of repeated
-    rows each is a copy of the other; other columns are ignored."""
-    source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.md5("text"))
-    copies = source.groupBy("key").agg(F.count("key").alias("copies"), F.first("text").alias("text"))
-    spans = repeated_spans(source.select("key", "text"), length)
-    raw, size = F.encode("text", "UTF-8"), F.octet_length("text").cast("long")
+    of the UTF-8 bytes.  A null text counts as empty and becomes so; shorter texts stay
+    whole; of repeated rows each is a copy of the other.  Only ``text`` is looked at; other
+    columns pass through, except three under the new names, which are replaced."""
+    rest = [c for c in docs.columns if c not in ("text", "n_bytes", "spans", "kept")]
+    source = docs.select(*[F.col(f"`{c}`") for c in rest], F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumn("__key", F.md5("text"))
+    texts = source.select(F.col("__key").alias("key"), "text")
+    copies = texts.groupBy("key").agg(F.count("key").alias("copies"), F.first("text").alias("text"))
+    size = F.octet_length("text").cast("long")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("stop")))
     removed = F.when((F.col("copies") > 1) & (size >= length), whole) \
         .otherwise(F.coalesce("spans", F.slice(whole, 1, 0)))
-    by_text = copies.join(spans, "key", "left").select("key", size.alias("n_bytes"), removed.alias("spans"), raw.alias("raw")) \
-        .select("key", "n_bytes", "spans",
-                F.when(F.size("spans") == 0, F.col("raw")).otherwise(_without(F.col("raw"), F.col("spans"))).alias("kept"))
-    return source.select("doc_id", "key").join(by_text, "key").drop("key")
+    by_text = copies.join(repeated_spans(texts, length), "key", "left") \
+        .select(F.col("key").alias("__key"), "text", size.alias("n_bytes"), removed.alias("spans"))
+    raw = F.encode("text", "UTF-8")
+    kept = F.when(F.size("spans") == 0, raw).otherwise(_without(raw, F.col("spans")))
+    return source.drop("text").join(by_text, "__key") \
+        .select(*[F.col(f"`{c}`") for c in docs.columns if c in rest or c == "text"], "n_bytes", "spans", kept.alias("kept"))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
