@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlog.llm.wordpieces import WordMemory
+from lumenlog.llm.wordpieces import WordMemory, portions
 from lumenlog.sources.tables import read_table
 
 #: How a text falls into words that are encoded separately (published with the vocabulary).
@@ -29,8 +29,8 @@ WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 #: Words of more bytes than this are merged a whole run at a time.
 LONG_WORD = 48
 #: Bytes of words that one recursive query encodes, and token rows one query decodes.
-BYTES_PER_QUERY = 1_000_000
-TOKENS_PER_QUERY = 2_000_000
+BYTES_PER_QUERY = 400_000
+TOKENS_PER_QUERY = 200_000
 
 # A token row knows the rank at which it merges with the token after it.  Each step
 # contracts one place a word and keeps the words that still have a merge.
@@ -90,9 +90,10 @@ SELECT word, token FROM (SELECT *, max(turn) OVER (PARTITION BY word) AS last FR
 WHERE turn = last ORDER BY word, pos
 """
 
+# A few long lines are put in order faster than many words; the words are cut out after.
 DECODE_IN_ORDER = """
-SELECT text, string_agg(piece, '' ORDER BY pos) AS pieces
-FROM tokens JOIN vocabulary USING (token) GROUP BY text ORDER BY text
+SELECT string_agg(piece, '' ORDER BY pos) AS pieces
+FROM tokens JOIN vocabulary USING (token) GROUP BY pos // 2048 ORDER BY pos // 2048
 """
 
 
@@ -109,7 +110,7 @@ class Codec:
         self.split = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{WHITE_SPACE}")
                                    .replace(r"\s", f"[{WHITE_SPACE}]")
                                    .replace(r"\S", f"[^{WHITE_SPACE}]"))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self._store("merges", first=[m[0] for m in merges], second=[m[1] for m in merges],
@@ -121,6 +122,8 @@ class Codec:
         self.words: dict[str, bytes] = {}
         self.decoded: dict[bytes, bytes] = {}
         self.spaced = np.zeros(max(ranks.values()) + 1, bool)
+        self.size = np.zeros(len(self.spaced), np.int64)
+        self.size[list(ranks.values())] = list(map(len, ranks))
         self.spaced[[r for t, r in ranks.items() if t[:1] == b" "]] = True
 
     def _store(self, name: str, **columns) -> None:
@@ -139,23 +142,19 @@ class Codec:
         return out
 
     def _merge(self, query: str, raw: list[bytes]) -> list[bytes]:
-        out, at = [], 0
-        while at < len(raw):
-            size, end = 0, at
-            while end < len(raw) and (end == at or size + len(raw[end]) <= BYTES_PER_QUERY):
-                size, end = size + len(raw[end]), end + 1
-            lengths = np.fromiter(map(len, raw[at:end]), np.int64, end - at)
-            word = np.repeat(np.arange(end - at, dtype=np.int32), lengths)
-            token = self.single[np.frombuffer(b"".join(raw[at:end]), np.uint8)]
+        out = []
+        for some in portions(raw, BYTES_PER_QUERY):
+            lengths = np.fromiter(map(len, some), np.int64, len(some))
+            word = np.repeat(np.arange(len(some), dtype=np.int32), lengths)
+            token = self.single[np.frombuffer(b"".join(some), np.uint8)]
             self.db.register("bytes_of_words", pa.table({
-                "word": word, "pos": np.arange(size, dtype=np.int32), "token": token,
+                "word": word, "pos": np.arange(len(word), dtype=np.int32), "token": token,
                 "following": np.where(np.append(word[1:] == word[:-1], False),
                                       np.roll(token, -1), -1)}))
             found = self.db.execute(query).fetchnumpy()
-            ends = 4 * np.cumsum(np.bincount(found["word"], minlength=end - at))
+            ends = 4 * np.cumsum(np.bincount(found["word"], minlength=len(some)))
             ids = np.asarray(found["token"]).astype("<u4").tobytes()
             out += [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-            at = end
         return out
 
     def _encode_texts(self, texts: list[str]) -> list[bytes]:
@@ -176,9 +175,11 @@ class Codec:
     def decode(self, values) -> list[bytes]:
         """The bytes of each value's ids.  They are cut before every id whose token
         starts with a space, so that a word seen before is not decoded again."""
+        return [text for some in portions([v or b"" for v in values]) for text in self._decode(some)]
+
+    def _decode(self, values: list[bytes]) -> list[bytes]:
         cut = []
-        for value in values:
-            raw = value or b""
+        for raw in values:
             starts = 4 * np.flatnonzero(self.spaced[np.frombuffer(raw, "<u4")])
             ends = [0, *starts.tolist(), len(raw)]
             cut.append(list(map(raw.__getitem__, map(slice, ends, ends[1:]))))
@@ -191,20 +192,15 @@ class Codec:
         return [b"".join([known[w] if w in known else found[w] for w in ws]) for ws in cut]
 
     def _decode_words(self, words: list[bytes]) -> list[bytes]:
-        out, at = [], 0
-        while at < len(words):
-            size, end = 0, at
-            while end < len(words) and (end == at or size + len(words[end]) <= 4 * TOKENS_PER_QUERY):
-                size, end = size + len(words[end]), end + 1
-            some = words[at:end]
-            lengths = np.fromiter(map(len, some), np.int64, len(some)) // 4
-            self.db.register("tokens", pa.table({
-                "text": np.repeat(np.arange(len(some), dtype=np.int32), lengths),
-                "pos": np.arange(size // 4, dtype=np.int32),
-                "token": np.frombuffer(b"".join(some), "<u4").astype(np.int32)}))
-            pieces = dict(self.db.execute(DECODE_IN_ORDER).fetchall())
-            out += [pieces.get(i, "").encode("utf-16-le")[::2] for i in range(len(some))]
-            at = end
+        out = []
+        for some in portions(words, 4 * TOKENS_PER_QUERY):
+            token = np.frombuffer(b"".join(some), "<u4").astype(np.int32)
+            self.db.register("tokens", pa.table({"pos": np.arange(len(token), dtype=np.int32), "token": token}))
+            line = "".join(row[0] for row in self.db.execute(DECODE_IN_ORDER).fetchall())
+            data = line.encode("utf-16-le")[::2]
+            size = np.append(0, np.cumsum(self.size[token]))
+            ends = size[np.cumsum([0, *map(len, some)]) // 4].tolist()
+            out += map(data.__getitem__, map(slice, ends, ends[1:]))
         return out
 
 

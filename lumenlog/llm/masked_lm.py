@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenlog.llm.wordpieces import portions
 from lumenlog.session import materialize
 from lumenlog.sources.tables import read_table
 
@@ -117,10 +118,10 @@ class _Codes(dict):
         return code
 
 
-def windows(texts: list[str | None], codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(texts: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbours, class and text number of every word."""
     gap = np.full(REACH, EDGE, np.int64)
-    rows = [np.fromiter(map(codes.__getitem__, words := (t or "").lower().split()), np.int64, len(words))
+    rows = [np.fromiter(map(codes.__getitem__, words := t.lower().split()), np.int64, len(words))
             for t in texts]
     line = np.concatenate([gap, *(part for r in rows for part in (r, gap))])
     sizes = np.array([len(r) for r in rows], np.int64)
@@ -140,8 +141,8 @@ def train(docs: DataFrame, names: dict[str, int], share: np.ndarray, passes: int
 
         def run(batches, start=start, rate=RATE / (turn + 1)):
             codes, own, seen = _Codes(names), start.like(start.flat()), 0
-            for batch in batches:
-                around, target, _ = windows(batch["text"].to_pylist(), codes)
+            for texts in (some for b in batches for some in portions([t or "" for t in b["text"].to_pylist()])):
+                around, target, _ = windows(texts, codes)
                 order = np.random.default_rng(seen).permutation(len(target))
                 for at in range(0, len(order), BATCH):
                     some = order[at:at + BATCH]
@@ -167,14 +168,16 @@ def score(spark: SparkSession, text: Column, names: dict[str, int], net: Network
     def run(values: pd.Series) -> pd.DataFrame:
         own, codes = Network(*shared.value[1]), _Codes(shared.value[0])
         n, total = np.zeros(len(values), np.int64), np.zeros(len(values))
-        for first in range(0, len(values), 200):
-            around, target, owner = windows(values.iloc[first:first + 200].tolist(), codes)
+        first = 0
+        for texts in portions([t or "" for t in values]):
+            around, target, owner = windows(texts, codes)
             for at in range(0, len(target), BATCH):
                 some = slice(at, at + BATCH)
                 p = own.forward(around[some])[2]
                 seen = np.log(p[np.arange(len(p)), target[some]] + 1e-30)
-                total += np.bincount(owner[some] + first, seen, len(values))
-                n += np.bincount(owner[some] + first, minlength=len(values))
+                total[first:first + len(texts)] += np.bincount(owner[some], seen, len(texts))
+                n[first:first + len(texts)] += np.bincount(owner[some], minlength=len(texts))
+            first += len(texts)
         return pd.DataFrame({"n_words": n, "log_likelihood": total})
     return run(text)
 

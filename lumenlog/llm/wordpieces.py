@@ -7,10 +7,25 @@ in front of a space or line break that stands alone between two words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 #: Entries one worker process keeps; words past the limit are encoded each time.
-MEMORY_LIMIT = 600_000
+MEMORY_LIMIT = 350_000
+#: Characters or bytes that are worked on at once; a longer value stands alone.
+PORTION = 1 << 20
+
+
+def portions(values: Sequence, size: int = PORTION) -> Iterator[Sequence]:
+    """Consecutive slices of ``values`` (texts or byte strings) of about ``size`` in length,
+    so that what is made of them stays small however many rows a batch has."""
+    at = held = 0
+    for i, value in enumerate(values):
+        if i > at and held + len(value) > size:
+            yield values[at:i]
+            at, held = i, 0
+        held += len(value)
+    if at < len(values):
+        yield values[at:]
 
 
 def units(text: str) -> list[str] | None:
@@ -38,7 +53,9 @@ class WordMemory:
 
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of every text; null counts as empty."""
-        texts = [t or "" for t in texts]
+        return [ids for some in portions([t or "" for t in texts]) for ids in self._ids(some)]
+
+    def _ids(self, texts: Sequence[str]) -> list[bytes]:
         cut = [units(t) if t else [] for t in texts]
         known = self.known
         fresh = list(dict.fromkeys(u for us in cut if us for u in us if u not in known))
