@@ -151,8 +151,10 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> Data
     # Stored once: sequence numbers stay as they are if a lost task is run again.
     cut = materialize(source.mapInArrow(_pieces(tokenizer_file, capacity), _PIECE))
     packed, rest, level = cut.where("sequence_id IS NOT NULL"), cut.where("sequence_id IS NULL"), 0
+    workers = 0
     while n := rest.count():
-        workers = math.ceil(n / PIECES_PER_WORKER)
+        # Each pass has half the workers of the last at most, so the passes end.
+        workers = min(math.ceil(n / PIECES_PER_WORKER), max(1, workers // 2) if level else n)
         filled = materialize(
             rest.withColumn("worker", F.pmod(F.xxhash64("doc_id", "start", F.lit(level)), F.lit(workers)))
             .groupBy("worker").applyInPandas(_fill(level, workers == 1, capacity), _PIECE))
