@@ -13,9 +13,9 @@ def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
     """Index of the value's cell when ``[low, low + span]`` is bisected ``bits``
     times, a value on a midpoint going to the upper half.  Computed in exact
     decimal arithmetic; the top edge belongs to the last cell."""
-    a = ((value.cast("decimal(18,10)") - F.lit(str(low)).cast("decimal(18,10)"))
-         * F.lit(1 << bits).cast("decimal(10,0)"))
-    d = F.lit(str(int(span))).cast("decimal(10,0)")
+    a = ((value.cast("decimal(28,22)") - F.lit(str(low)).cast("decimal(28,22)"))
+         * F.lit(1 << bits).cast("decimal(7,0)"))
+    d = F.lit(str(int(span))).cast("decimal(3,0)")
     # (a - a mod d) / d is the exact integer quotient; no rounding of a fraction.
     idx = ((a - F.pmod(a, d)) / d).cast("bigint")
     return F.least(F.greatest(idx, F.lit(0)), F.lit((1 << bits) - 1))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number: optional sign and decimal digits, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,10 +58,13 @@ def millis17(c: Column | str) -> Column:
         (F.substring(c, 13, 2).cast("int") + F.substring(c, 15, 3).cast("int") / 1000)
         .cast("decimal(8,6)"),
         F.lit("UTC"))
-    return F.when(c.rlike(r"^[0-9]{17}$"), F.unix_millis(ts))
+    return F.when(c.rlike(r"^[0-9]{12}[0-5][0-9]{4}\z"), F.unix_millis(ts))
 
 
 def strip_trailing(c: Column | str, sep: str) -> Column:
     """Drop trailing separators, as a split that discards trailing empties would."""
-    import re
-    return F.regexp_replace(_col(c), "(" + re.escape(sep) + ")+$", "")
+    if len(sep) == 1:
+        return F.rtrim(_col(c), F.lit(sep))
+    # Searched from the front of the reversed text, a long run costs one pass.
+    front = "^(?:" + re.escape(sep[::-1]) + ")+"
+    return F.reverse(F.regexp_replace(F.reverse(_col(c)), front, ""))

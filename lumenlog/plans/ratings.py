@@ -31,10 +31,14 @@ def top_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
     compared as exact fractions (sum * other count), not as rounded doubles."""
     sums = ratings.groupBy("movie_id").agg(F.sum("rating").cast("bigint").alias("_s"),
                                            F.count(F.lit(1)).alias("_c"))
-    # Order by the mean with the exact fraction as decimal: 38 digits keep
-    # sums of billions of ratings exact to well past any tie.
-    mean = (F.col("_s").cast("decimal(38,0)") / F.col("_c").cast("decimal(38,0)"))
-    top = top_k(sums.withColumn("_mean", mean), [F.desc("_mean"), F.asc("movie_id")], k)
+    # Long division: the whole part, then twice 18 digits of the rest.  Two means of up to
+    # 10^18 ratings each that agree in all of these are equal.
+    digits = sums.selectExpr("*", "_s div _c AS _whole", "CAST(_s % _c AS DECIMAL(19,0)) AS _rest")
+    for part in ("_high", "_low"):
+        scaled = "_rest * CAST(1000000000000000000 AS DECIMAL(19,0))"
+        digits = digits.selectExpr("* EXCEPT (_rest)", f"{scaled} div _c AS {part}",
+                                   f"CAST(({scaled}) % _c AS DECIMAL(19,0)) AS _rest")
+    top = top_k(digits, [F.desc("_whole"), F.desc("_high"), F.desc("_low"), F.asc("movie_id")], k)
     return top.select("movie_id", (F.col("_s").cast("double") / F.col("_c")).alias("avg_rating"))
 
 

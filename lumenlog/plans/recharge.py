@@ -230,7 +230,7 @@ def recharge_events(spark: SparkSession, tables_dir: str,
 
 
 def base_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recharge_base(_events(spark, tables_dir)).select(*BASE_COLUMNS)
+    return recharge_base(_events(spark, tables_dir), report="recharge_rows").select(*BASE_COLUMNS)
 
 
 def order_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,11 +257,11 @@ def minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recharge_overview(recharge_measures(_events(spark, tables_dir), case_blind=True))
+    return recharge_overview(recharge_measures(_events(spark, tables_dir), True, "recharge_rows"))
 
 
 def latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recharge_latency(recharge_measures(_events(spark, tables_dir), case_blind=True))
+    return recharge_latency(recharge_measures(_events(spark, tables_dir), True, "recharge_rows"))
 
 
 def serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:

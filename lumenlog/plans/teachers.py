@@ -16,7 +16,8 @@ from lumenlog.session import scratch_path
 from lumenlog.sources.files import write_grouped_sorted
 from lumenlog.sources.tables import read_lines
 
-URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/]*)"
+# The host ends at the path, query or fragment; a user part before it is skipped.
+URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#]*)"
 JAVAEE_BIGDATA_PYTHON = ["javaee", "bigdata", "python"]
 
 

@@ -68,7 +68,7 @@ def counts_as_text(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Write ``(count,word)`` lines as text files and return them read back."""
     out = out_dir or scratch_path(spark, "word_counts_text")
     write_text(count_lines(counts(spark, tables_dir)), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 # ------------------------------------------------- reference SQL (DuckDB dialect)

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints that no plan refers to any more are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (running counts, windows) lives in RocksDB off the JVM
     # heap, and each batch checkpoints only its changes.
     "spark.sql.streaming.stateStore.providerClass":
@@ -48,7 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, stage stream input or keep replay-safe results write
     below this folder, which on a cluster must be shared storage reachable by
-    every executor.  The library never invents a machine-local folder."""
+    every executor.  Only a session that runs in one process gets a private folder
+    of its machine if the setting is missing."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
@@ -56,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     conf_root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
-    if not conf_root and sc.master.startswith("local"):
+    if not conf_root and (sc.master == "local" or sc.master.startswith("local[")):
         # A single-machine session has no shared storage to name; a private
         # folder of this machine serves, as it would for any local job.
         import tempfile
@@ -99,7 +102,7 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000,
     counts them and adds up their width (string and binary lengths, 8 bytes
     per other value).  A larger table is returned untouched, so Catalyst plans
     a shuffle join instead of shipping an unbounded table to every executor."""
-    widths = [F.coalesce(F.length(F.col(f.name)).cast("long"), F.lit(0))
+    widths = [F.coalesce(F.octet_length(F.col(f.name)).cast("long"), F.lit(0))
               if f.dataType.typeName() in ("string", "binary") else F.lit(8)
               for f in dim.schema.fields]
     width = sum(widths[1:], widths[0]) if widths else F.lit(0)

@@ -27,9 +27,13 @@ def parsed_message(value: Column) -> Column:
     """The message as a struct of the 21 fields plus a corrupt-record marker.
 
     Keys match case-sensitively; a missing key gives NULL; numbers and booleans
-    are kept as their JSON text.  One parse per message."""
-    return F.from_json(value, RECHARGE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    are kept as their JSON text.  One parse per message.  The text is read as the only
+    element of a list, because a parser stops at an object's end: text or another object
+    after it then breaks the list."""
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(RECHARGE_SCHEMA),
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                         "allowSingleQuotes": "false"})
+    return F.get(F.filter(F.array(found), lambda x: F.size(x) == 1), 0)[0]
 
 
 def is_object(parsed: Column) -> Column:
