@@ -27,8 +27,10 @@ from lumenlog.sources.tables import read_table
 
 LENGTH = 400
 ANCHOR = 64
-#: Period of the difference cover; sampled strings are ranked to ``DEPTH`` bytes.
-PERIOD, DEPTH = 32, 256
+#: Period of the difference cover.
+PERIOD = 32
+#: The shortest strings that can be looked for.
+MIN_LENGTH = 3 * PERIOD
 #: Bytes of text that are hashed, and bytes of buckets that are sorted, at once.
 CHUNK_BYTES, BLOCK_BYTES = 1 << 19, 1 << 21
 #: Occurrences of an anchor up to which its windows are sorted as one bucket.  Windows of
@@ -123,12 +125,12 @@ def _runs(length: int):
     return run
 
 
-def sample_ranks(text: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Rank of the ``DEPTH``-byte string at each place of the difference cover, by doubling
+def sample_ranks(words: np.ndarray, depth: int) -> np.ndarray:
+    """Rank of the ``depth``-byte string at each place of the difference cover, by doubling
     from the first ``PERIOD`` bytes; other places stay 0.  ``words`` has the eight bytes at
     each place as one number."""
     places = np.flatnonzero(np.isin(np.arange(len(words)) % PERIOD, COVER))
-    rank = np.zeros(len(words) + DEPTH, np.int64)
+    rank = np.zeros(len(words) + depth, np.int64)
 
     def ranked(keys: list[np.ndarray]) -> np.ndarray:
         order = np.lexsort(keys[::-1])
@@ -139,7 +141,7 @@ def sample_ranks(text: np.ndarray, words: np.ndarray) -> np.ndarray:
     padded = np.append(words, np.zeros(PERIOD, words.dtype))
     rank[places] = ranked([padded[places + s] for s in range(0, PERIOD, 8)]) + 1
     size = PERIOD
-    while size < DEPTH:
+    while size < depth:
         rank[places] = ranked([rank[places], rank[places + size]]) + 1
         size *= 2
     return rank
@@ -152,14 +154,19 @@ def repeated_suffixes(text: np.ndarray, places: np.ndarray, bucket: np.ndarray,
     words = np.zeros(len(text), np.uint64)
     for k in range(8):
         words = words << np.uint64(8) | shifted[k:k + len(text)]
-    rank = sample_ranks(text, words)
+    depth = PERIOD
+    while 2 * depth + PERIOD <= length:
+        depth *= 2
+    rank = sample_ranks(words, depth)
     found = np.zeros(len(places), bool)
     # Sorted by their first eight bytes, suffixes fall into ties.
     order = np.lexsort([words[places], bucket])
     tie = np.cumsum(np.concatenate([[0], (bucket[order[1:]] != bucket[order[:-1]])
                                     | (words[places[order[1:]]] != words[places[order[:-1]]])]))
     # Quicksort of all ties at once: each tie is parted by comparison with its middle one.
-    tail = length - DEPTH - PERIOD
+    # Sampled strings that overlap reach from a suffix's first bytes to its last.
+    tail = length - depth - PERIOD
+    steps = (*range(0, tail, depth - PERIOD), tail)
     while len(order):
         size = np.bincount(tie)
         alone = size[tie] == 1
@@ -176,7 +183,7 @@ def repeated_suffixes(text: np.ndarray, places: np.ndarray, bucket: np.ndarray,
 
         for s in range(8, PERIOD, 8):
             compare(words[here + s], words[pivot + s])
-        for s in (0, tail):  # two sampled strings that overlap reach from the first bytes to the last
+        for s in steps:
             shift = s + SHIFT[(here + s) % PERIOD, (pivot + s) % PERIOD]
             compare(rank[here + shift], rank[pivot + shift])
         for s in range(length - PERIOD, length, 8):
@@ -253,6 +260,8 @@ def _window_hashes(length: int):
 def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``(key, spans)``: the byte spans of each distinct text of ``docs`` (key, text) that
     are covered by strings of ``length`` bytes found elsewhere in these texts."""
+    if length < MIN_LENGTH:
+        raise ValueError(f"length must be at least {MIN_LENGTH}")
     runs = materialize(docs.where(F.octet_length("text") >= length)
                        .mapInArrow(_runs(length), "key string, anchor long, start long, windows long").distinct())
     often = runs.groupBy("anchor").agg(F.count("anchor").alias("places")).where("places > 1")
