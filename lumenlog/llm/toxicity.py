@@ -22,7 +22,7 @@ from lumenlog.sources.tables import read_table
 
 #: Labelled documents that voters, label model and classifier are fitted on, at most.
 MAX_TRAINING_ROWS = 20_000
-#: Words a model may know, and learnt lexicons they are dealt into by rank.
+#: Words a model may learn, and the lexicons they form, from the strongest to the weakest.
 MAX_WORDS = 1500
 LEARNT_LEXICONS = 12
 REJECT_FROM = 0.7
@@ -85,13 +85,14 @@ class Voters(NamedTuple):
 
 
 def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Posterior chance of toxic for each row of ``votes``.
+    """Posterior chance of toxic for each row of ``votes`` with the annotators' ``label``.
 
     Expectation-maximisation over each voter's rate of voting among toxic and among
     clean documents, started from ``label``.  Voters whose votes stay correlated within
     a class tell partly the same; each one's evidence is divided by its summed
-    correlation with all voters."""
-    chance = label.astype(float)
+    correlation with all voters.  Annotators are one more voter, good but not always
+    right.  They read the text itself, so their evidence counts in full."""
+    votes, chance = np.column_stack([votes, label]), label.astype(float)
     for _ in range(rounds):
         weight = np.column_stack([1 - chance, chance])
         total = weight.sum(axis=0)
@@ -103,8 +104,9 @@ def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 25) -> np.nd
         spread = np.sqrt(np.diag(together)) + 1e-9
         shared = np.clip(together / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(shared, 1)
-        evidence = votes @ (np.log(rate[:, 1] / rate[:, 0]) / shared.sum(axis=1)) \
-            + (1 - votes) @ (np.log((1 - rate[:, 1]) / (1 - rate[:, 0])) / shared.sum(axis=1))
+        told = np.append(shared.sum(axis=1)[:-1], 1)
+        evidence = votes @ (np.log(rate[:, 1] / rate[:, 0]) / told) \
+            + (1 - votes) @ (np.log((1 - rate[:, 1]) / (1 - rate[:, 0])) / told)
         new = 1 / (1 + np.exp(-np.clip(evidence + np.log((total[1] + 1) / (total[0] + 1)), -30, 30)))
         if np.abs(new - chance).max() < 1e-4:
             return new
@@ -112,7 +114,7 @@ def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 25) -> np.nd
     return chance
 
 
-def fit_linear(held: np.ndarray, chance: np.ndarray, ridge: float = 0.1) -> tuple[np.ndarray, float]:
+def fit_linear(held: np.ndarray, chance: np.ndarray, ridge: float = 0.03) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps."""
     x = np.column_stack([held, np.ones(len(held))]).astype(np.float32)
     weights = np.zeros(x.shape[1])
@@ -145,7 +147,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     curated = [lexicon.split() for lexicon in INSULTS.values()]
     known = {w: i for i, w in enumerate(dict.fromkeys([*sum(curated, []), *learnt]))}
     numbers = [np.array([known[w] for w in own], int) for own in
-               [*curated, *(learnt[k::LEARNT_LEXICONS] for k in range(LEARNT_LEXICONS))]]
+               [*curated, *np.array_split(learnt, LEARNT_LEXICONS)]]
     voters = Voters(known, numbers)
 
     @F.pandas_udf("array<int>")
@@ -161,9 +163,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     held = np.zeros((len(found), len(known) + len(PATTERNS)), np.uint8)
     for row, own in zip(held, found["hits"]):
         row[np.asarray(own, int)] = 1
-    # The annotators are one more voter: good, but not always right.
-    chance = label_model(np.column_stack([voters.votes(held), truth]), truth)
-    return Model(voters, *fit_linear(held, chance))
+    return Model(voters, *fit_linear(held, label_model(voters.votes(held), truth)))
 
 
 def score(spark: SparkSession, text: Column, model: Model) -> Column:

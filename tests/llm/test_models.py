@@ -55,3 +55,13 @@ def test_likelihood_is_higher_for_familiar_order(spark):
     found = {r["doc_id"]: r for r in masked_lm.pseudo_likelihood(docs).collect()}
     assert found[0]["mean_log_likelihood"] > found[2]["mean_log_likelihood"]
     assert (found[1]["n_words"], found[1]["log_likelihood"], found[1]["mean_log_likelihood"]) == (0, 0.0, None)
+
+
+def test_rare_toxic_words_keep_their_annotated_label():
+    """Weak voters that mostly abstain don't outvote the annotators."""
+    label = np.repeat([1, 0], [100, 900])
+    votes = np.zeros((1000, 4))
+    votes[:70, 0] = votes[:70, 1] = 1
+    votes[70:80, 2] = votes[100:130, 3] = 1
+    chance = toxicity.label_model(votes, label)
+    assert ((chance > 0.5) == (label == 1)).mean() > 0.98
