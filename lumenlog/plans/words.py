@@ -20,20 +20,23 @@ def document_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.explode(text_lines(F.col(text_col))).alias("line"))
 
 
-def words_of(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    return lines.select(F.explode(line_words(F.col(line_col))).alias("word"))
+def words_of(lines: DataFrame, line_col: str = "line", sep: str = " ") -> DataFrame:
+    return lines.select(F.explode(line_words(F.col(line_col), sep)).alias("word"))
 
 
-def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(word, n)``: occurrences of each word, case-sensitive and verbatim."""
-    return words_of(lines, line_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+def word_count(lines: DataFrame, line_col: str = "line", sep: str = " ") -> DataFrame:
+    """``(word, n)``: occurrences of each word between ``sep`` (a space or, say, a
+    comma), case-sensitive and verbatim."""
+    return words_of(lines, line_col, sep).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def ranked_words(counts: DataFrame, by: str = "count") -> DataFrame:
     """Word counts with 1-based ``pos``: by count (most frequent first, ties by
-    word) or by word descending."""
+    word), by rising count (rarest first, ties by word) or by word descending."""
     if by == "count":
         order = [F.desc("n"), F.asc("word")]
+    elif by == "rising count":
+        order = [F.asc("n"), F.asc("word")]
     elif by == "word":
         order = [F.desc("word")]
     else:

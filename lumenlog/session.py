@@ -93,21 +93,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000,
-                      max_bytes: int = 256 << 20) -> DataFrame:
-    """Return ``broadcast(dim)`` if it holds at most ``max_rows`` rows and about
-    ``max_bytes`` bytes of values.
+def fits_broadcast(dim: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 << 20) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows and about ``max_bytes``
+    bytes of values.
 
     The bound is proven by one job over at most ``max_rows + 1`` rows that
     counts them and adds up their width (string and binary lengths, 8 bytes
-    per other value).  A larger table is returned untouched, so Catalyst plans
-    a shuffle join instead of shipping an unbounded table to every executor."""
+    per other value)."""
     widths = [F.coalesce(F.octet_length(F.col(f.name)).cast("long"), F.lit(0))
               if f.dataType.typeName() in ("string", "binary") else F.lit(8)
               for f in dim.schema.fields]
     width = sum(widths[1:], widths[0]) if widths else F.lit(0)
     n, size = dim.limit(max_rows + 1).select(width.alias("_w")).agg(
         F.count(F.lit(1)), F.coalesce(F.sum("_w"), F.lit(0))).first()
-    if n <= max_rows and size <= max_bytes:
-        return F.broadcast(dim)
-    return dim
+    return n <= max_rows and size <= max_bytes
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000,
+                      max_bytes: int = 256 << 20) -> DataFrame:
+    """``broadcast(dim)`` if it provably fits.  A larger table is returned
+    untouched, so Catalyst plans a shuffle join instead of shipping an unbounded
+    table to every executor."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows, max_bytes) else dim

@@ -60,6 +60,15 @@ def test_connected_components_match_union_find(spark, seed):
     assert got == brute_components(edges, isolated)
 
 
+def test_components_around_hubs(spark):
+    """Two vertices that most others link to, one the smallest and one the largest."""
+    edges = [(0, i) for i in range(1, 200)] + [(9999, i) for i in range(150, 400)] \
+        + [(500 + i, 501 + i) for i in range(30)] + [(None, 700)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.id: r.component for r in connected_components(df, hub_edges=40).collect()}
+    assert got == brute_components(edges[:-1], [700])
+
+
 def test_connected_components_string_ids(spark):
     edges = [("b", "c"), ("c", "a"), ("x", "y"), ("z", "z")]
     df = spark.createDataFrame(edges, "src string, dst string")
@@ -131,7 +140,9 @@ def test_range_join_matches_brute_force(spark):
                          if k is None or not any(s <= k <= e for s, e, _ in ranges)}
 
 
-def test_range_lookup_one_row_per_point(spark):
+@pytest.mark.parametrize("bucket_ranges", [4096, 0])
+def test_range_lookup_one_row_per_point(spark, monkeypatch, bucket_ranges):
+    monkeypatch.setattr("lumenlog.operators.range_join.BUCKET_RANGES", bucket_ranges)
     ranges = [(10, 20, "wide"), (12, 14, "narrow"), (30, 40, "solo")]
     keys = [(1, 13), (2, 13), (3, 35), (4, 50), (5, None), (6, 10)]
     points = spark.createDataFrame(keys, "pid long, k long")
@@ -141,6 +152,7 @@ def test_range_lookup_one_row_per_point(spark):
                        [F.col("e") - F.col("s"), F.col("s")], "unknown")
     assert sorted((r.pid, r.v) for r in got.collect()) == [
         (1, "narrow"), (2, "narrow"), (3, "solo"), (4, "unknown"), (5, "unknown"), (6, "wide")]
+    assert got.columns == ["pid", "k", "v"]
 
 
 # ------------------------------------------------------------------ geohash
