@@ -106,5 +106,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         ids = ids.unionByName(vertices.select(id_col))
     ids = ids.where(F.col(id_col).isNotNull()).distinct()
     # At the fixed point every non-root vertex has exactly one edge, to its root.
-    return (ids.join(e, ids[id_col] == e["hi"], "left")
-            .select(ids[id_col].alias("id"), F.coalesce(e["lo"], ids[id_col]).alias("component")))
+    roots = e.select(F.col("hi").alias("id"), F.col("lo").alias("root"))
+    return ids.select(F.col(id_col).alias("id")).join(roots, "id", "left") \
+        .select("id", F.coalesce("root", "id").alias("component"))

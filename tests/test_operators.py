@@ -69,6 +69,12 @@ def test_components_around_hubs(spark):
     assert got == brute_components(edges[:-1], [700])
 
 
+@pytest.mark.parametrize("edges", [[], [(4, 4)], [(1, 2), (3, 1)]])
+def test_components_that_need_no_round(spark, edges):
+    df = spark.createDataFrame(edges, "src long, dst long")
+    assert {r.id: r.component for r in connected_components(df).collect()} == brute_components(edges)
+
+
 def test_connected_components_string_ids(spark):
     edges = [("b", "c"), ("c", "a"), ("x", "y"), ("z", "z")]
     df = spark.createDataFrame(edges, "src string, dst string")
