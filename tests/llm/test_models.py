@@ -57,6 +57,26 @@ def test_likelihood_is_higher_for_familiar_order(spark):
     assert (found[1]["n_words"], found[1]["log_likelihood"], found[1]["mean_log_likelihood"]) == (0, 0.0, None)
 
 
+def test_likelihood_depends_on_every_word(spark):
+    """Long words with like endings, frequent or rare, are told apart."""
+    line = "the nation saw the station and the nation left " * 100 + " ".join(f"w{i} w{i}" for i in range(200))
+    texts = [line, "we saw the nation", "we saw the station", "we saw the elation", "we saw the duration"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.pseudo_likelihood(docs).collect()}
+    assert len({round(found[i], 6) for i in range(1, 5)}) == 4 and found[1] > found[2] > found[3]
+
+
+def test_chances_of_all_words_add_up_to_one():
+    words, counts = [f"word{i}" for i in range(500)], np.arange(1000, 500, -1)
+    known = masked_lm.Vocabulary.of(words, counts, int(counts.sum()) + 50)
+    net = masked_lm.Network.fresh(known)
+    draw = np.random.default_rng(1)
+    net.learn(draw.integers(0, 500, (3000, 4)), draw.choice(list(known.codes.values()), 3000), known.share, 1.0)
+    every = np.arange(len(known.share))
+    assert len(known.codes) == 500
+    assert np.exp(net.log_chances(np.full((len(every), 4), 7), every)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_rare_toxic_words_keep_their_annotated_label():
     """Weak voters that mostly abstain don't outvote the annotators."""
     label = np.repeat([1, 0], [100, 900])
