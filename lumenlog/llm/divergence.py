@@ -34,6 +34,9 @@ REPEAT_WINDOW = 8
 #: Minimum lengths for a verdict by each histogram, and the largest distance that passes.
 MIN_CHARS, MAX_CLASS_DISTANCE = 200, 0.25
 MIN_HISTOGRAM_WORDS, MAX_WORD_DISTANCE = 60, 0.85
+#: With this many documents a language has a word limit of its own: so many spreads above
+#: its median distance.  Copies can narrow the spread, so it counts as this much at least.
+MIN_DOCUMENTS, SPREADS, MIN_SPREAD = 30, 4, 0.05
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -130,6 +133,19 @@ def language_references(measures: DataFrame) -> DataFrame:
         "lang", "class_share", F.transform_values("by_word", lambda _, n: n / F.col("all")).alias("word_share"))
 
 
+def word_limits(judged: DataFrame) -> DataFrame:
+    """``(lang, word_limit)``: the largest word distance that passes in each language.
+
+    The spread is taken from the median down to the lower quartile, where bad texts, which
+    lie far out, hardly count."""
+    lower, middle = (F.get("quartiles", F.lit(i)) for i in (0, 1))
+    own = middle + SPREADS * F.greatest(middle - lower, F.lit(MIN_SPREAD))
+    return judged.where(~F.col("base_failed") & F.col("word_distance").isNotNull()).groupBy("lang") \
+        .agg(F.count("lang").alias("n"), F.percentile_approx("word_distance", [0.25, 0.5]).alias("quartiles")) \
+        .select("lang", F.when(F.col("n") >= MIN_DOCUMENTS, F.least(own, F.lit(MAX_WORD_DISTANCE)))
+                .otherwise(MAX_WORD_DISTANCE).alias("word_limit"))
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict for each row of ``docs`` (doc_id, text, lang).
 
@@ -154,10 +170,11 @@ def judge(docs: DataFrame) -> DataFrame:
                            F.when(F.col("n_common") > 0, F.sqrt(F.greatest(both, F.lit(0.0)))).otherwise(1.0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 100 * MAX_REPEATED * F.col("n_words"))
     near = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) \
-        & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
-    return (joined.select("*", "of_words.*", found.alias("n_common"))
-            .withColumn("class_distance", class_distance).withColumn("word_distance", word_distance)
-            .withColumn("base_failed", failed)
+        & (F.coalesce("word_distance", F.lit(0.0)) <= F.coalesce("word_limit", F.lit(MAX_WORD_DISTANCE)))
+    judged = joined.select("*", "of_words.*", found.alias("n_common")) \
+        .withColumn("class_distance", class_distance).withColumn("word_distance", word_distance) \
+        .withColumn("base_failed", failed)
+    return (judged.join(F.broadcast(word_limits(judged)), "lang", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", (~F.col("base_failed") & near).alias("kept"),
                     "class_distance", "word_distance"))

@@ -170,3 +170,16 @@ def test_jensen_shannon_distance_is_0_for_equal_and_1_for_disjoint(spark):
     row = spark.range(1).select(divergence.jensen_shannon([half, half], [half, half]).alias("same"),
                                 divergence.jensen_shannon([F.lit(1.0), none], [none, F.lit(1.0)]).alias("apart")).first()
     assert row["same"] == 0 and row["apart"] == 1
+
+
+def test_menus_are_farther_from_their_language_than_prose(spark):
+    # Made up for the test: prose-like texts, and menus that hold few of the common words.
+    common, draw = divergence.COMMON_WORDS["en"].split(), random.Random(3)
+    prose = [" ".join(draw.choice(common) if draw.random() < 0.5 else _prose(draw.random(), 1) for _ in range(300))
+             for _ in range(60)]
+    menus = [" ".join(draw.choice(common[:8]) if draw.random() < 0.3 else _prose(draw.random(), 1) for _ in range(300))
+             for _ in range(3)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + menus)], "doc_id long, text string, lang string")
+    for row in divergence.judge(docs).collect():
+        assert row["word_distance"] < 0.85 and row["class_distance"] < 0.25
+        assert row["kept"] == (row["doc_id"] < 60)
