@@ -7,8 +7,9 @@ result is stored as Parquet in between.  ``run`` applies all stages to the docum
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.llm import lines, packing, repeats, simhash, toxicity
@@ -16,6 +17,10 @@ from lumenlog.session import scratch_path
 from lumenlog.sources.tables import read_table
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
+#: Repeated passages of more words than this go, and so do those of ``repeats.LENGTH`` bytes.
+PASSAGE_WORDS = 50
+#: The fewest bytes of such a passage: words of one letter with single spaces between them.
+PASSAGE_BYTES = 2 * PASSAGE_WORDS + 1
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +49,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
+def _is_passage(text: Column) -> Callable[[Column], Column]:
+    """Whether a byte span of ``text`` is long enough to go; words cut at its ends don't count."""
+    raw = F.encode(text, "UTF-8")
+
+    def check(span: Column) -> Column:
+        size = (span["stop"] - span["start"]).cast("int")
+        # One more byte on either side shows whether the outer words are whole.
+        before = F.greatest(span["start"].cast("int"), F.lit(1))
+        around = F.decode(F.substring(raw, before, size + F.when(span["start"] > 0, 2).otherwise(1)), "ISO-8859-1")
+        inner = F.when(span["start"] > 0, F.regexp_replace(around, r"^[^\x20\x09-\x0D]+", "")).otherwise(around)
+        inner = F.when(span["stop"] < F.octet_length(raw), F.regexp_replace(inner, r"[^\x20\x09-\x0D]+$", "")).otherwise(inner)
+        words = F.size(F.array_remove(F.split(inner, r"[\x20\x09-\x0D]+"), ""))
+        return (size >= repeats.LENGTH) | (words > PASSAGE_WORDS)
+    return check
+
+
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without long strings that occur twice or more; those with nothing else go."""
-    found = repeats.remove_repeats(docs)
+    """Documents without long passages that occur twice or more; those with nothing else go."""
+    found = repeats.remove_repeats(docs, PASSAGE_BYTES).withColumn("spans", F.filter("spans", _is_passage(F.col("text"))))
     cut = found.where(F.size("spans") > 0).withColumn("text", repeats.text_between(F.col("text"), F.col("spans")))
     return _with_text(found.where(F.size("spans") == 0).unionByName(cut.where(F.btrim("text") != "")), docs.columns)
 

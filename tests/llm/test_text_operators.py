@@ -16,6 +16,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lumenlog.llm import bpe, divergence, lines, packing, repeats, simhash
 from lumenlog.llm.wordpieces import units
 
@@ -183,3 +184,15 @@ def test_menus_are_farther_from_their_language_than_prose(spark):
     for row in divergence.judge(docs).collect():
         assert row["word_distance"] < 0.85 and row["class_distance"] < 0.25
         assert row["kept"] == (row["doc_id"] < 60)
+
+
+def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark):
+    def words(seed: int, n: int) -> str:
+        return " ".join("".join(random.Random(seed * 1000 + i).choices("abcdefgh", k=4)) for i in range(n))
+
+    long, short = words(1, 51), words(2, 50)
+    texts = [f"{words(10 + i, 30)} {p} {words(20 + i, 30)}" for i, p in enumerate([long, long, short, short])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_strings(spark, docs, "").collect()}
+    assert all(long not in found[i] and len(found[i].split()) <= 60 for i in (0, 1))
+    assert [found[2], found[3]] == texts[2:]
