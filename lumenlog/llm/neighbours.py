@@ -102,9 +102,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5,
     finite = ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == math.inf))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0)
     rows = vectors.select("vec_id", "embedding").where(usable)
-    # Of equal vectors only the first k + 1 ids can be among the k nearest of any query.
-    copies = Window.partitionBy("embedding").orderBy("vec_id")
-    rows = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    # Of equal vectors only the first k + 1 ids can be among the k nearest of any query, and
+    # of an id's repeated rows only k.
+    ids, again = Window.partitionBy("embedding").orderBy("vec_id"), Window.partitionBy("embedding", "vec_id").orderBy("vec_id")
+    rows = rows.withColumn("id", F.dense_rank().over(ids)).withColumn("copy", F.row_number().over(again)) \
+        .where((F.col("id") <= k + 1) & (F.col("copy") <= k)).drop("id", "copy")
 
     known = rows.count()
     candidates = max(MIN_CANDIDATES, math.ceil(share * known))

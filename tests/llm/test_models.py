@@ -48,6 +48,13 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_neighbours_beside_an_id_with_many_rows(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0])] * 8 + [(i, [1.0, 0.0]) for i in range(1, 8)],
+                                    "vec_id long, embedding array<float>")
+    found = neighbours.nearest_vectors(vectors, vectors.where("vec_id = 0").limit(1)).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_likelihood_is_higher_for_familiar_order(spark):
     line = "the cat sat on the mat and the dog sat on the rug " * 200
     docs = spark.createDataFrame([(0, line), (1, None), (2, "mat the the on dog the and cat sat on rug the sat")],
