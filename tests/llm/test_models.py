@@ -27,7 +27,8 @@ def test_classifiers_without_labels_or_text(spark):
     assert model.score("you idiot") > 0.7 > model.score(None) and model.score("") < 0.7
 
 
-def test_neighbours_reach_nine_tenths_of_brute_force(spark):
+def test_neighbours_reach_nine_tenths_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CANDIDATES", 1)  # so that queries skip cells of this small table
     vectors = spark.read.parquet(f"{SF}/embeddings.parquet")
     found = neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0")).toPandas()
     table = vectors.toPandas()
