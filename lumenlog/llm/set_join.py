@@ -3,8 +3,8 @@
 Similar sets are put into groups, and each group stores the union of its members' n-grams.
 How much a query shares with the union bounds what it can share with any member, so only
 groups in which that is enough are opened and their members compared (after the token-group
-matrix of Li et al., 2021).  Which groups a query meets at all follows from n-grams that
-similar sets must share: of the rarest of each set, as many as may be missing and one more.
+matrix of Li et al., 2021).  The bound is taken twice: over the rarest fifth or so of each
+set's n-grams, to tell which groups meet at all, and then over all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,21 +70,31 @@ def _counters(width: int):
     return run
 
 
+def missing(n: int, percent: int) -> int:
+    """How many of its ``n`` n-grams a set may have alone and still be similar to another."""
+    return n + n * percent // -100
+
+
 def _leading(width: int, percent: int, count: np.ndarray):
-    """Each document's number of n-grams, digest of the set, and rarest n-grams."""
+    """Each row's number, its document's number of n-grams, digest of the set, and rarest
+    n-grams: twice as many as may be missing and one more, of which similar sets share all
+    but the missing ones."""
     def run(batches):
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             sizes, digests, leads = [], [], []
             for raw in batch["text"].cast(pa.binary()).to_pylist():
                 grams = gram_hashes(raw or b"", width)
-                lead = len(grams) + len(grams) * percent // -100 + 1 if len(grams) else 0
+                lead = 2 * missing(len(grams), percent) + 1 if len(grams) else 0
                 order = np.lexsort([grams, count[(grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]])
                 sizes.append(len(grams))
                 digests.append(xxhash.xxh3_128_digest(grams.tobytes()))
                 leads.append(grams[order[:lead]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(leads, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "lead"])
+                [pa.array(row + np.arange(batch.num_rows)), batch["doc_id"], pa.array(sizes, pa.int64()),
+                 pa.array(digests, pa.binary()), pa.array(leads, pa.list_(pa.int64()))],
+                ["row", "doc_id", "n_shingles", "digest", "lead"])
+            row += batch.num_rows
     return run
 
 
@@ -92,8 +103,8 @@ def _grams(width: int):
         for batch in batches:
             found = [gram_hashes(raw, width) for raw in batch["text"].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([xxhash.xxh3_128_digest(g.tobytes()) for g in found], pa.binary()),
-                 pa.array([g.view(np.int64) for g in found], pa.list_(pa.int64()))], ["doc_id", "digest", "grams"])
+                [pa.array([xxhash.xxh3_128_digest(g.tobytes()) for g in found], pa.binary()),
+                 pa.array([g.view(np.int64) for g in found], pa.list_(pa.int64()))], ["digest", "grams"])
     return run
 
 
@@ -108,7 +119,7 @@ def _unions(batches):
             sizes.append(pc.list_value_length(own).to_numpy())
             places.append(place.astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [batch["group"], pa.array([m.values.field("node") for m in batch["sets"]], pa.list_(batch["sets"].type.value_type.field("node").type)),
+            [batch["group"], pa.array([m.values.field("node") for m in batch["sets"]], pa.list_(pa.int64())),
              pa.array(unions, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32())), pa.array(places, pa.list_(pa.int32()))],
             ["group", "nodes", "grams", "sizes", "places"])
 
@@ -193,50 +204,60 @@ def similar_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     when they share ``percent`` hundredths of the n-grams of both; ``component_id`` is the
     smallest doc_id reachable over links.  Texts without words, null ones too, have no
     n-grams and no links.  Repeated rows stay; rows of one doc_id with different texts are
-    documents of their own.  A null doc_id is ignored among those reachable.  An empty table
-    gives no rows; other columns are ignored."""
+    documents of their own.  Rows with a null doc_id link nothing.  An empty table gives no
+    rows; other columns are ignored."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counted = docs.select("text").mapInArrow(_counters(width), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     count = np.zeros(1 << COUNTER_BITS, np.int64)  # a row for each counter at most
     count[counted["counter"]] = counted["n"]
-    rows = materialize(docs.mapInArrow(_leading(width, percent, count), "doc_id long, n_shingles long, digest binary, lead array<long>"))
+    rows = materialize(docs.mapInArrow(_leading(width, percent, count),
+                                       "row long, doc_id long, n_shingles long, digest binary, lead array<long>"))
 
-    # Equal sets become one node, named by its smallest doc_id.
-    sets = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.count("digest").alias("copies"), F.first("n_shingles").alias("n"), F.first("lead").alias("lead")))
-    node = F.struct("id", "digest").alias("node")
-    leads = sets.where("id IS NOT NULL").select(node, "n", F.posexplode("lead").alias("pos", "gram"))
+    # Equal sets become one node, named by its first row.
+    sets = materialize(rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
+        F.min("row").alias("node"), F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"), F.count("digest").alias("copies")))
+    often = F.col("copies") >= HOT_ROWS
+    others = join_by_key(rows.select("row", "digest"), sets.where("copies > 1"), "digest", often).where("row <> node").select("row")
+    leads = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").join(bounded_broadcast(materialize(others)), "row", "left_anti") \
+        .select(F.col("row").alias("node"), F.explode("lead").alias("gram"))
     shared = materialize(leads.groupBy("gram").agg(F.count("gram").alias("n_sets")).where("n_sets > 1"))
-    met = join_by_key(leads, shared, "gram", F.col("n_sets") >= HOT_ROWS) \
-        .groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("pos", "gram"))).alias("met")) \
-        .select("node", "n", F.col("met")["gram"].alias("met"), F.col("met")[0]["gram"].alias("home"))
-    met = materialize(met)
-    # A group: sets whose rarest shared n-gram is the same, dealt out where these are many.
+    # Two similar sets share as many leading n-grams as the smaller one may miss, and one more.
+    needed = F.floor((F.col("n") * percent + 99) / 100)
+    of_partner = needed - F.floor((needed * percent + 99) / 100) + 1
+    met = join_by_key(leads, shared, "gram", F.col("n_sets") >= HOT_ROWS).groupBy("node").agg(F.collect_list("gram").alias("met")) \
+        .join(sets, "node").withColumn("least", of_partner).where(F.size("met") >= F.col("least"))
+    met = materialize(met.select("node", "digest", "id", "n", "least", "met", F.array_min("met").alias("home")))
+    # A group: sets whose first shared n-gram is the same, dealt out where these are many.
     homes = met.groupBy("home").agg(F.count("home").alias("n_sets"), F.ceil(F.sum("n") / GROUP_GRAMS).alias("blocks"))
     grouped = materialize(join_by_key(met, homes, "home", F.col("n_sets") >= HOT_ROWS).select(
-        "node", "met", F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("group")))
-
-    texts = docs.join(bounded_broadcast(grouped.select(F.col("node.id").alias("doc_id")).distinct()), "doc_id", "left_semi")
-    grams = texts.mapInArrow(_grams(width), "doc_id long, digest binary, grams array<long>") \
-        .select(F.struct(F.col("doc_id").alias("id"), "digest").alias("node"), "grams")
-    node_type = grouped.schema["node"].dataType.simpleString()
-    groups = materialize(grouped.select("node", "group").join(grams, "node").groupBy("group").agg(F.collect_list(F.struct("node", "grams")).alias("sets"))
-                         .mapInArrow(_unions, f"group long, nodes array<{node_type}>, grams array<long>, sizes array<int>, places array<int>"))
-    matrix = grouped.select("group", F.explode("met").alias("gram")).distinct()
-    pairs = matrix.withColumnRenamed("group", "one").join(matrix.withColumnRenamed("group", "other"), "gram") \
-        .where("one <= other").select("one", "other").distinct()
+        "node", "digest", "id", "met", "least", F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("group")))
+
+    # Which groups can hold similar sets, by the leading n-grams that they share.
+    matrix = grouped.select("group", "least", F.explode("met").alias("gram")).groupBy("group", "gram").agg(F.min("least").alias("least"))
+    pairs = matrix.withColumnsRenamed({"group": "one", "least": "of_one"}) \
+        .join(matrix.withColumnsRenamed({"group": "other", "least": "of_other"}), "gram").where("one <= other") \
+        .groupBy("one", "other").agg(F.count("gram").alias("shared"), F.least(F.min("of_one"), F.min("of_other")).alias("least")) \
+        .where("shared >= least").select("one", "other")
+
+    texts = docs.join(bounded_broadcast(grouped.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
+    grams = texts.select("text").mapInArrow(_grams(width), "digest binary, grams array<long>")
+    groups = materialize(grouped.select("node", "digest", "group").join(grams, "digest")
+                         .groupBy("group").agg(F.collect_list(F.struct("node", "grams")).alias("sets"))
+                         .mapInArrow(_unions, "group long, nodes array<long>, grams array<long>, sizes array<int>, places array<int>"))
     whole = F.struct("nodes", "grams", "sizes", "places")
-    met_groups = pairs.join(groups.select(F.col("group").alias("one"), whole.alias("a")), "one") \
+    links = pairs.join(groups.select(F.col("group").alias("one"), whole.alias("a")), "one") \
         .join(groups.select(F.col("group").alias("other"), whole.alias("b")), "other") \
-        .where((F.col("one") < F.col("other")) | (F.size("a.nodes") > 1)).select("a", "b", (F.col("one") == F.col("other")).alias("same"))
-    links = met_groups.mapInArrow(_compare(percent), f"src {node_type}, dst {node_type}").where("src <> dst")
+        .where((F.col("one") < F.col("other")) | (F.size("a.nodes") > 1)) \
+        .select("a", "b", (F.col("one") == F.col("other")).alias("same")) \
+        .mapInArrow(_compare(percent), "src long, dst long").where("src <> dst")
 
-    linked = connected_components(links).select(F.col("id.digest").alias("digest"), F.col("component.id").alias("component"))
+    linked = connected_components(links).withColumnRenamed("id", "node")
     # A set without links still gathers its copies.
-    named = materialize(sets.select("digest", "id", "copies").join(linked, "digest", "left")
-                        .where("copies > 1 OR component IS NOT NULL")
-                        .select("digest", "copies", F.coalesce("component", "id").alias("component_id")))
-    return join_by_key(rows.drop("lead"), named, "digest", F.col("copies") >= HOT_ROWS, "left") \
+    named = materialize(sets.join(linked, "node", "left").where("copies > 1 OR component IS NOT NULL")
+                        .select("digest", "copies", "id", F.coalesce("component", "node").alias("component")))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"), F.count("id").alias("n_sets"))
+    named = materialize(join_by_key(named, least, "component", F.col("n_sets") >= HOT_ROWS).select("digest", "copies", "component_id"))
+    return join_by_key(rows.drop("lead"), named, "digest", often, "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
