@@ -61,6 +61,33 @@ def millis17(c: Column | str) -> Column:
     return F.when(c.rlike(r"^[0-9]{12}[0-5][0-9]{4}\z"), F.unix_millis(ts))
 
 
+def seconds19(c: Column | str) -> Column:
+    """Epoch seconds of a ``yyyy-MM-dd HH:mm:ss`` text read as UTC, else NULL."""
+    c = _col(c)
+    digits = F.concat(F.translate(c, "-: ", ""), F.lit("000"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+                  F.floor(millis17(digits) / 1000))
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+_ACCESS_TIME = ("^([0-9]{2})/(" + "|".join(MONTHS) + ")/([0-9]{4}):([0-9]{2}):([0-5][0-9]):([0-5][0-9]) "
+                r"([+-])(0[0-9]|1[0-8])([0-5][0-9])\z")
+
+
+def access_time(c: Column | str) -> Column:
+    """The instant of an access-log time such as ``07/Mar/2026:16:05:49 -0800``, else NULL."""
+    c = _col(c)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(c, _ACCESS_TIME, i)
+
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), part(2))
+    local = F.try_make_timestamp(part(3).try_cast("int"), month.cast("int"), part(1).try_cast("int"), part(4).try_cast("int"),
+                                 part(5).try_cast("int"), part(6).try_cast("decimal(8,6)"), F.lit("UTC"))
+    offset = (part(8).try_cast("int") * 60 + part(9).try_cast("int")) * 60 * F.when(part(7) == "-", -1).otherwise(1)
+    return F.timestamp_seconds(F.unix_seconds(local) - offset)
+
+
 def strip_trailing(c: Column | str, sep: str) -> Column:
     """Drop trailing separators, as a split that discards trailing empties would."""
     if len(sep) == 1:

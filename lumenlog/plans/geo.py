@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.functions.geohash import with_geohash
+from lumenlog.functions.ids import ID_COLUMNS, primary_uid
 from lumenlog.functions.parsing import DECIMAL_PATTERN
-from lumenlog.session import scratch_path
+from lumenlog.session import bounded_broadcast, scratch_path
 from lumenlog.sources.tables import read_table
 
 MAINLAND_BOX = {"lon": (73, 136), "lat": (3, 54)}
@@ -71,6 +72,20 @@ def business_areas(cells: DataFrame, replies: DataFrame) -> DataFrame:
     return joined.groupBy("geohash").agg(best["label"].alias("business"))
 
 
+def user_districts(ads: DataFrame, areas: DataFrame) -> DataFrame:
+    """``(uid, district, weight)``: in how many of a user's requests their point lay in a cell
+    of that business district.  ``areas`` is ``(geohash, business)``; a cell's label may name
+    several districts between semicolons, each of which counts once.  Requests are summed per
+    user and cell before any label is looked up."""
+    lon, lat = _number(F.col("long")), _number(F.col("lat"))
+    placed = ads.select(primary_uid().alias("uid"), "long", "lat") \
+        .where(F.col("uid").isNotNull() & lon.between(*MAINLAND_BOX["lon"]) & lat.between(*MAINLAND_BOX["lat"])) \
+        .groupBy("uid", "long", "lat").agg(F.count(F.lit(1)).alias("weight"))
+    per_cell = geohash_index(placed).groupBy("uid", "geohash").agg(F.sum("weight").alias("weight"))
+    districts = areas.select("geohash", F.explode(F.array_distinct(F.split("business", ";"))).alias("district")).where("district <> ''")
+    return per_cell.join(bounded_broadcast(districts), "geohash").groupBy("uid", "district").agg(F.sum("weight").alias("weight"))
+
+
 # ---------------------------------------------------------------- entry points
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +104,11 @@ def cell_business(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(out)
 
 
+def user_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ads = read_table(spark, tables_dir, "ad_log", ["long", "lat", *ID_COLUMNS])
+    return user_districts(ads, cell_business(spark, tables_dir))
+
+
 # ------------------------------------------------- reference SQL (DuckDB dialect)
 
 GEO_DISTINCT_POINTS_SQL = r"""SELECT DISTINCT long, lat FROM ad_log

@@ -1,4 +1,4 @@
-"""Friend groups: connected circles of people in a friendship graph."""
+"""Friendship graphs: connected circles of people, and whom to befriend next."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenlog.operators.components import connected_components
+from lumenlog.operators.hot_keys import HOT_ROWS, join_by_key
+from lumenlog.operators.ordering import with_positions
+from lumenlog.operators.shared import shared_centres
+from lumenlog.session import materialize
 
 
 def friend_groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -35,3 +39,26 @@ def friend_groups_from_lists(lines: DataFrame, line_col: str = "line") -> DataFr
     comps = connected_components(friend_links(lines, line_col), src="src", dst="dst")
     return comps.groupBy("component").agg(
         F.array_join(F.array_sort(F.collect_list("id")), ",").alias("members"))
+
+
+def friend_recommendations(people: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(person_id, suggested_id, common_friends, position)``: for each of ``people`` (id)
+    the others of them who are no friends yet but share friends, most common friends first,
+    then by id.
+
+    ``edges`` is ``(src, dst)``, undirected; repeated edges count once, loops not at all.
+    Vertices that are not among ``people`` still count as common friends."""
+    friends = materialize(edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    people = materialize(people.select("id").where("id IS NOT NULL").distinct())
+    both_ways = friends.unionByName(friends.select(F.col("a").alias("b"), F.col("b").alias("a")))
+    listed = both_ways.join(people.withColumnRenamed("id", "b"), "b", "left_semi")
+    strangers = shared_centres(listed, "a", "b").join(friends, ["a", "b"], "left_anti")
+    suggested = strangers.select(F.explode(F.array(
+        F.struct(F.col("a").alias("person_id"), F.col("b").alias("suggested_id"), "shared"),
+        F.struct(F.col("b").alias("person_id"), F.col("a").alias("suggested_id"), "shared"))).alias("s")).select("s.*")
+    # Positions in one order over all people, less those before each person: nobody's list has
+    # to fit one task.
+    placed = with_positions(suggested, [F.asc("person_id"), F.desc("shared"), F.asc("suggested_id")], "place")
+    starts = placed.groupBy("person_id").agg(F.min("place").alias("start"), F.count("place").alias("n"))
+    return join_by_key(placed, starts, "person_id", F.col("n") >= HOT_ROWS).select(
+        "person_id", "suggested_id", F.col("shared").alias("common_friends"), (F.col("place") - F.col("start") + 1).cast("int").alias("position"))

@@ -40,8 +40,9 @@ def _service_filter(case_blind: bool) -> Column:
 
 
 def recharge_measures(events: DataFrame, case_blind: bool = False,
-                      report: Observation | str | None = None) -> DataFrame:
-    """Base rows with exact money (``money`` as DECIMAL) from parsed messages.
+                      report: Observation | str | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Base rows with exact money (``money`` as DECIMAL) from parsed messages, after the
+    columns ``keep`` of the message.
 
     Rows whose needed fields are missing or malformed are dropped; with
     ``report`` their number is recorded as ``malformed``."""
@@ -52,7 +53,7 @@ def recharge_measures(events: DataFrame, case_blind: bool = False,
     end_ms = millis17(F.col("receiveNotifyTime"))
     fee = decimal_number(F.col("chargefee"), 38, 6)
     shaped = notes.select(
-        rid.alias("request_id"),
+        *(keep or []), rid.alias("request_id"),
         F.substring(rid, 1, 8).alias("day"),
         F.substring(rid, 9, 2).alias("hour"),
         F.substring(rid, 11, 2).alias("minute"),
@@ -144,6 +145,21 @@ def recharge_latency(base: DataFrame) -> DataFrame:
     return base.select("request_id", "day", "duration_ms")
 
 
+def recharge_reconciliation(base: DataFrame) -> DataFrame:
+    """Per day: rows, orders, and the successes and money of the deliveries that settle them.
+
+    ``base`` has the base rows with the ``kafka_ts``, ``kafka_partition`` and
+    ``kafka_offset`` of their messages.  The latest delivery of a request ID settles it; the
+    money of the others is ``repeated_money``, what counting each delivery would add."""
+    latest = F.max(F.struct("kafka_ts", "kafka_partition", "kafka_offset", "success", "money"))
+    orders = base.groupBy("request_id").agg(
+        F.min("day").alias("day"), F.count(F.lit(1)).alias("messages"), F.sum("money").alias("delivered"), latest.alias("settled"))
+    return orders.groupBy("day").agg(
+        F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("orders"), F.sum("settled.success").alias("success"),
+        F.sum("settled.money").cast("double").alias("money"),
+        (F.sum("delivered") - F.sum("settled.money")).cast("double").alias("repeated_money"))
+
+
 def _entries(df: DataFrame, key: Column, pairs: list[tuple[Column, Column]]) -> DataFrame:
     """One ``(key, field, value)`` row per pair and input row: a single
     projection and explode, so the input is read once for all fields."""
@@ -210,11 +226,11 @@ def minute_series(per_minute: DataFrame, day: str, end_minute: str, n: int = 10)
 
 # ---------------------------------------------------------------- entry points
 
-def _events(spark: SparkSession, tables_dir: str,
-            report: Observation | str | None = None) -> DataFrame:
+def _events(spark: SparkSession, tables_dir: str, report: Observation | str | None = None,
+            keep: list[str] | None = None) -> DataFrame:
     msgs = read_table(spark, tables_dir, "recharge_msgs",
                       ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"])
-    return ingest_recharge_json(msgs, report=report)
+    return ingest_recharge_json(msgs, keep=keep, report=report)
 
 
 def _provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +280,11 @@ def latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recharge_latency(recharge_measures(_events(spark, tables_dir), True, "recharge_rows"))
 
 
+def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    delivery = ["kafka_ts", "kafka_partition", "kafka_offset"]
+    return recharge_reconciliation(recharge_measures(_events(spark, tables_dir, keep=delivery), keep=delivery))
+
+
 def serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole dashboard layout from one parse of the topic: the four reports
     are sums of one fine-grained rollup.  The rollup (at most one row per
@@ -286,14 +307,14 @@ def minute_series_for(spark: SparkSession, tables_dir: str, day: str = "20260303
 
 # ------------------------------------------------- reference SQL (DuckDB dialect)
 
-def _base_sql(case_blind: bool) -> str:
+def _base_sql(case_blind: bool, delivery: str = "") -> str:
     svc = "lower(serviceName) = 'rechargenotifyreq'" if case_blind else "serviceName = 'reChargeNotifyReq'"
     fields = ", ".join(f"json_extract_string(value, '$.{f}') AS {f}" for f in
                        ["serviceName", "bussinessRst", "chargefee", "provinceCode",
                         "requestId", "receiveNotifyTime"])
     return rf"""
 WITH m AS (
-  SELECT {fields} FROM recharge_msgs
+  SELECT kafka_ts, kafka_partition, kafka_offset, {fields} FROM recharge_msgs
   WHERE json_valid(value) AND json_type(value) = 'OBJECT'
 ), n AS (
   SELECT *, coalesce(bussinessRst = '0000', false) AS ok,
@@ -309,7 +330,7 @@ SELECT requestId AS request_id, substr(requestId, 1, 8) AS day, substr(requestId
        substr(requestId, 11, 2) AS minute, provinceCode AS province_code, 1::BIGINT AS total,
        (CASE WHEN ok THEN 1 ELSE 0 END)::BIGINT AS success,
        CASE WHEN ok THEN fee ELSE 0 END AS money,
-       (CASE WHEN ok THEN e_ms - s_ms ELSE 0 END)::BIGINT AS duration_ms
+       (CASE WHEN ok THEN e_ms - s_ms ELSE 0 END)::BIGINT AS duration_ms{delivery}
 FROM n
 WHERE coalesce(regexp_matches(requestId, '^[0-9]{{12}}'), false)
   AND (NOT ok OR (s_ms IS NOT NULL AND e_ms IS NOT NULL AND fee IS NOT NULL))"""
@@ -352,6 +373,13 @@ PROVINCE_MAP_SQL = f"""SELECT province AS name, success AS value,
   CASE WHEN success = 0 THEN '0' WHEN success <= 999 THEN '1-999' WHEN success <= 4999 THEN '1000-4999'
        WHEN success <= 9999 THEN '5000-9999' ELSE '10000+' END AS band
   FROM ({RECHARGE_BY_PROVINCE_SQL}) WHERE day = '20260303'"""
+RECHARGE_RECONCILIATION_SQL = f"""
+WITH b AS ({_base_sql(False, ", kafka_ts, kafka_partition, kafka_offset")}), s AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1 AS settles FROM b)
+SELECT day, count(*)::BIGINT AS messages, count(DISTINCT request_id)::BIGINT AS orders,
+       sum(success) FILTER (settles)::BIGINT AS success, sum(money) FILTER (settles)::DOUBLE AS money,
+       coalesce(sum(money) FILTER (NOT settles), 0)::DOUBLE AS repeated_money
+FROM s GROUP BY day"""
 MINUTE_SERIES_SQL = f"""
 WITH g AS (SELECT lpad((m // 60)::VARCHAR, 2, '0') || lpad((m % 60)::VARCHAR, 2, '0') AS minute
            FROM range(20 * 60 + 21, 20 * 60 + 31) t(m)),
