@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.llm import lines, packing, repeats, simhash, toxicity
-from lumenlog.session import scratch_path
+from lumenlog.session import materialize, scratch_path
 from lumenlog.sources.tables import read_table
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
@@ -30,23 +30,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(score < toxicity.REJECT_FROM)
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns but doc_id and text under names that no operator adds."""
+    return docs.select(*[F.col(f"`{c}`").alias(c if c in ("doc_id", "text") else f"own {c}") for c in docs.columns])
+
+
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` in the given columns, its character count brought up to date."""
-    return docs.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in columns])
+    """The ``columns`` of rows set apart, their character count brought up to date."""
+    def column(c: str) -> Column:
+        if c in ("doc_id", "text"):
+            return F.col(c)
+        return F.length("text").cast("long") if c == "n_chars" else F.col(f"`own {c}`")
+    return docs.select(*[column(c).alias(c) for c in columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of lines seen before; those with nothing else go."""
-    cut = lines.remove_repeated_lines(docs)
+    cut = lines.remove_repeated_lines(_apart(docs))
     left = cut.where((F.col("n_removed_lines") == 0) | (F.btrim("text") != ""))
     return _with_text(left, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, unchanged."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_DISTANCE)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    groups = materialize(simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_DISTANCE))
+    others = groups.where("doc_id <> component_id").select("doc_id", "fingerprint").distinct()
+    kept = docs.join(others.select("doc_id").distinct(), "doc_id", "left_anti")
+    # An id with several texts may stand for one group and repeat another: its texts go one by one.
+    both = others.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select("doc_id").distinct()
+    mixed = docs.join(both, "doc_id", "left_semi").withColumn("own fingerprint", simhash.fingerprint(F.col("text"), SHINGLE_WORDS))
+    saved = mixed.join(others.select("doc_id", F.col("fingerprint").alias("own fingerprint")), ["doc_id", "own fingerprint"], "left_anti")
+    return kept.select(*docs.columns).unionByName(saved.select(*docs.columns)).dropDuplicates(["doc_id", "text"])
 
 
 def _is_passage(text: Column) -> Callable[[Column], Column]:
@@ -67,7 +81,7 @@ def _is_passage(text: Column) -> Callable[[Column], Column]:
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long passages that occur twice or more; those with nothing else go."""
-    found = repeats.remove_repeats(docs, PASSAGE_BYTES).withColumn("spans", F.filter("spans", _is_passage(F.col("text"))))
+    found = repeats.remove_repeats(_apart(docs), PASSAGE_BYTES).withColumn("spans", F.filter("spans", _is_passage(F.col("text"))))
     cut = found.where(F.size("spans") > 0).withColumn("text", repeats.text_between(F.col("text"), F.col("spans")))
     return _with_text(found.where(F.size("spans") == 0).unionByName(cut.where(F.btrim("text") != "")), docs.columns)
 

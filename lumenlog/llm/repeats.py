@@ -1,9 +1,10 @@
 """Removing long byte strings that occur more than once (blockwise suffix sorting).
 
-Texts are cut at anchors: of each window of ``length`` bytes, the 64-byte string with the
-smallest hash.  Equal windows have equal anchors at equal offsets, so only windows whose
-anchor occurs twice can repeat, and one anchor's windows form a suffix bucket.  A task
-sorts one bucket after another.  Suffixes that agree on their first bytes are told apart by
+Texts are cut at anchors: of each window of ``length`` bytes, the short string with the
+smallest hash.  Equal windows have equal anchors at equal offsets.  Windows whose anchor lies
+at about the same offset share a long core around it, so only windows whose core occurs twice
+can repeat, and these form a suffix bucket.  Cores are compared as bare numbers first; text is
+only fetched for buckets.  A task sorts one bucket after another.  Suffixes that agree on their first bytes are told apart by
 ranks worked out beforehand for a difference-cover sample: for any two suffixes some shift
 below the period leads both to sampled places.  Only the sample's ranks and one bucket are
 in memory (Burkhardt and Kärkkäinen, 2003; Kärkkäinen, 2007).
@@ -22,20 +23,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.llm.spans import merged_spans
-from lumenlog.session import materialize
+from lumenlog.operators.hot_keys import HOT_ROWS, join_by_key
+from lumenlog.session import bounded_broadcast, fits_broadcast, materialize
 from lumenlog.sources.tables import read_table
 
 LENGTH = 400
+#: Bytes of an anchor at most; of short strings it is a third.
 ANCHOR = 64
+#: Ranges of an anchor's offset in its window that make buckets of their own.
+SLICES = 2
 #: Period of the difference cover.
 PERIOD = 32
 #: The shortest strings that can be looked for.
 MIN_LENGTH = 3 * PERIOD
 #: Bytes of text that are hashed, and bytes of buckets that are sorted, at once.
-CHUNK_BYTES, BLOCK_BYTES = 1 << 19, 1 << 21
-#: Occurrences of an anchor up to which its windows are sorted as one bucket.  Windows of
-#: a more frequent anchor are dealt out by a hash of their own and counted.
-BUCKET_ROWS = 50_000
+CHUNK_BYTES, BLOCK_BYTES = 1 << 19, 1 << 20
+#: Bytes of text up to which a bucket is sorted.  Windows of a larger one are dealt out by a
+#: 128-bit digest of their own and counted.
+BUCKET_BYTES = 1 << 21
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -72,30 +77,38 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first window, number of windows, anchor's hash."""
-    h = string_hashes(data, ANCHOR)
+    """Runs of windows of one bucket: first window, number of windows, hash of the bucket, and
+    where the core of these windows starts."""
+    anchor_size = min(ANCHOR, length // 3)
+    h = string_hashes(data, anchor_size)
     place_bits = np.uint64(max(1, int(len(h)).bit_length()))
     low = (h >> place_bits << place_bits) | np.arange(len(h), dtype=np.uint64)
-    size, width = 1, length - ANCHOR + 1
+    size, width = 1, length - anchor_size + 1
     while size < width:
         step = min(size, width - size)
         low, size = np.minimum(low[:-step], low[step:]), size + step
     anchor = (low & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    return first, np.diff(np.append(first, len(anchor))), h[anchor[first]]
+    reach = -(-width // SLICES)
+    part = (anchor - np.arange(len(anchor))) // reach
+    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])]))
+    # All windows of a run hold the bytes from the last one's start to the first one's end,
+    # had it as many windows as a run can have.
+    core = anchor[first] - part[first] * reach
+    bucket = string_hashes(data, length - reach + 1)[core] + part[first].astype(np.uint64) * _ODD[1]
+    return first, np.diff(np.append(first, len(anchor))), bucket, core
 
 
 def _runs(length: int):
-    """Anchored runs of every text, several short texts or a part of a long one at a time."""
-    def pieces(batch) -> Iterator[tuple[str, int, bytes]]:
+    """Anchored runs of every text with a number for the place of their core, several short texts or a part of a long one at a time."""
+    def pieces(batch) -> Iterator[tuple[bytes, int, bytes]]:
         for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
             raw = text.encode()
             for at in range(0, len(raw) - length + 1, CHUNK_BYTES):
                 yield key, at, raw[at:at + CHUNK_BYTES + length - 1]
 
-    def found(held: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+    def found(held: list[tuple[bytes, int, bytes]]) -> pa.RecordBatch:
         sizes = np.array([len(raw) for _, _, raw in held])
-        first, count, anchor = anchored_runs(np.frombuffer(b"".join(r for _, _, r in held), np.uint8), length)
+        first, count, bucket, core = anchored_runs(np.frombuffer(b"".join(r for _, _, r in held), np.uint8), length)
         # Windows that reach over a text's end are cut away, and runs fall apart there.
         ends = np.cumsum(sizes)
         begins = ends - sizes
@@ -105,12 +118,21 @@ def _runs(length: int):
         owner = np.concatenate([owner, last[last > owner]])
         start = np.maximum(first[rows], begins[owner])
         stop = np.minimum(first[rows] + count[rows], ends[owner] - length + 1)
-        own = stop > start
+        own = np.flatnonzero(stop > start)
+        own = own[np.argsort(start[own])]
         rows, owner, start, stop = rows[own], owner[own], start[own], stop[own]
+        # In periodic text one run of a bucket follows the other; they become one.
+        new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (bucket[rows[1:]] != bucket[rows[:-1]])]))[:len(rows)]
+        again = np.diff(np.append(new, len(rows))) > 1
+        stop = stop[np.append(new[1:], len(rows))[:len(new)] - 1]
+        rows, owner, start = rows[new], owner[new], start[new]
         offset = np.array([at for _, at, _ in held])[owner] - begins[owner]
+        text = np.array([int.from_bytes(k[:8], "little") for k, _, _ in held], np.uint64)[owner]
+        place = text + (core[rows] + offset).astype(np.uint64) * _ODD[0]
         return pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _, _ in held]).take(pa.array(owner)), pa.array(anchor[rows].view(np.int64)),
-             pa.array(start + offset), pa.array(stop - start)], ["key", "anchor", "start", "windows"])
+            [pa.array([k for k, _, _ in held], pa.binary()).take(pa.array(owner)), pa.array(bucket[rows].view(np.int64)),
+             pa.array(place.view(np.int64)), pa.array(again), pa.array(start + offset), pa.array(stop - start)],
+            ["key", "bucket", "place", "again", "start", "windows"])
 
     def run(batches):
         held, size = [], 0
@@ -213,23 +235,23 @@ def _spans(keys, starts: np.ndarray, windows: np.ndarray, found: np.ndarray, len
 
 
 def _sort_buckets(length: int):
-    """Repeated spans of rows that arrive sorted by anchor."""
+    """Repeated spans of rows that arrive sorted by bucket."""
     def solve(table: pa.Table) -> pa.RecordBatch:
-        windows, anchor = table["windows"].to_numpy(), table["anchor"].to_numpy()
+        windows, bucket = table["windows"].to_numpy(), table["bucket"].to_numpy()
         raw = table["piece"].to_pylist()
         begins = np.cumsum([0, *map(len, raw)])[:-1]
         text = np.frombuffer(b"".join(raw), np.uint8)
         place = np.arange(windows.sum()) + np.repeat(begins - np.cumsum(windows) + windows, windows)
-        code = np.unique(anchor, return_inverse=True)[1]
+        code = np.unique(bucket, return_inverse=True)[1]
         found = repeated_suffixes(text, place, np.repeat(code, windows), length)
         return _spans(table["key"].combine_chunks(), table["start"].to_numpy(), windows, found, length)
 
     def run(batches):
         held, size = [], 0
         for batch in batches:
-            at, anchor = 0, batch["anchor"].to_numpy()
-            ends = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(anchor))
-            if held and len(anchor) and held[-1]["anchor"][-1].as_py() != anchor[0] and size >= BLOCK_BYTES:
+            at, bucket = 0, batch["bucket"].to_numpy()
+            ends = np.append(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(bucket))
+            if held and len(bucket) and held[-1]["bucket"][-1].as_py() != bucket[0] and size >= BLOCK_BYTES:
                 yield solve(pa.Table.from_batches(held))
                 held, size = [], 0
             bytes_to = np.cumsum(pc.binary_length(batch["piece"]).to_numpy())
@@ -237,7 +259,7 @@ def _sort_buckets(length: int):
                 if size + bytes_to[end - 1] - (bytes_to[at - 1] if at else 0) >= BLOCK_BYTES:
                     yield solve(pa.Table.from_batches([*held, batch.slice(at, end - at)]))
                     held, size, at = [], 0, end
-            if at < len(anchor):
+            if at < len(bucket):
                 held.append(batch.slice(at))
                 size += bytes_to[-1] - (bytes_to[at - 1] if at else 0)
         if held:
@@ -245,42 +267,51 @@ def _sort_buckets(length: int):
     return run
 
 
-def _window_hashes(length: int):
-    """Each window of a frequent anchor by a hash of its whole string."""
+def _window_digests(length: int):
+    """Each window of a large bucket by a digest of its whole string."""
     def run(batches):
         for batch in batches:
             for key, start, raw in zip(*(batch[c].to_pylist() for c in ("key", "start", "piece"))):
-                h = string_hashes(np.frombuffer(raw, np.uint8), length).view(np.int64)
+                data = np.frombuffer(raw, np.uint8)
+                first, second = string_hashes(data, length), string_hashes(data ^ 0x5A, length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(h)), pa.array(start + np.arange(len(h))), pa.array(h)],
-                    ["key", "start", "string"])
+                    [pa.array([key] * len(first), pa.binary()), pa.array(start + np.arange(len(first))), pa.array(first.view(np.int64)),
+                     pa.array(second.view(np.int64))], ["key", "start", "first", "second"])
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``(key, spans)``: the byte spans of each distinct text of ``docs`` (key, text) that
-    are covered by strings of ``length`` bytes found elsewhere in these texts."""
+    are covered by strings of ``length`` bytes found elsewhere in these texts.  ``key`` is a
+    digest of the text."""
     if length < MIN_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH}")
-    runs = materialize(docs.where(F.octet_length("text") >= length)
-                       .mapInArrow(_runs(length), "key string, anchor long, start long, windows long").distinct())
-    often = runs.groupBy("anchor").agg(F.count("anchor").alias("places")).where("places > 1")
-    wanted = runs.join(often, "anchor").groupBy("key") \
-        .agg(F.collect_list(F.struct("anchor", "start", "windows", "places")).alias("runs"))
-    texts = docs.groupBy("key").agg(F.first("text").alias("text"))
+    runs = docs.where(F.octet_length("text") >= length) \
+        .mapInArrow(_runs(length), "key binary, bucket long, place long, again boolean, start long, windows long")
+    # Copies of a text have the same places, so a bucket with two places is more than copies.
+    often = materialize(runs.groupBy("bucket").agg(F.min("place").alias("low"), F.max("place").alias("high"),
+                                                   F.max("again").alias("again"), F.count("place").alias("n"))
+                        .where("low <> high OR again").select("bucket", "n"))
+    met = runs.join(F.broadcast(often), "bucket") if fits_broadcast(often) \
+        else join_by_key(runs, often, "bucket", F.col("n") >= HOT_ROWS)
+    met = materialize(met.select("key", "bucket", "start", "windows").distinct())
+    sizes = met.groupBy("bucket").agg(F.sum(F.col("windows") + length - 1).alias("size"), F.count("start").alias("n"))
+    wanted = join_by_key(met, materialize(sizes), "bucket", F.col("n") >= HOT_ROWS).groupBy("key") \
+        .agg(F.collect_list(F.struct("bucket", "start", "windows", "size")).alias("runs"))
+    texts = docs.join(bounded_broadcast(met.select("key").distinct()), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
     raw = F.encode("text", "UTF-8")
     pieces = texts.join(wanted, "key").select("key", raw.alias("raw"), F.explode("runs").alias("r")) \
         .select("key", "r.*", F.substring("raw", F.col("r.start").cast("int") + 1,
                                           (F.col("r.windows") + length - 1).cast("int")).alias("piece"))
     pieces = materialize(pieces)
-    found = pieces.where(F.col("places") <= bucket_rows).drop("places") \
-        .repartition("anchor").sortWithinPartitions("anchor") \
-        .mapInArrow(_sort_buckets(length), "key string, start long, stop long")
-    rest = pieces.where(F.col("places") > bucket_rows)
+    found = pieces.where(F.col("size") <= bucket_bytes).drop("size") \
+        .repartition("bucket").sortWithinPartitions("bucket") \
+        .mapInArrow(_sort_buckets(length), "key binary, start long, stop long")
+    rest = pieces.where(F.col("size") > bucket_bytes)
     if not rest.isEmpty():
-        windows = rest.mapInArrow(_window_hashes(length), "key string, start long, string long")
-        twice = windows.groupBy("string").count().where("count > 1").select("string")
-        found = found.unionByName(windows.join(twice, "string")
+        windows = rest.mapInArrow(_window_digests(length), "key binary, start long, first long, second long")
+        twice = windows.groupBy("first", "second").count().where("count > 1").drop("count")
+        found = found.unionByName(windows.join(twice, ["first", "second"])
                                   .select("key", "start", (F.col("start") + length).alias("stop")))
     return merged_spans(found, "key")
 
@@ -326,7 +357,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     columns pass through, except three under the new names, which are replaced."""
     rest = [c for c in docs.columns if c not in ("text", "n_bytes", "spans", "kept")]
     source = docs.select(*[F.col(f"`{c}`") for c in rest], F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("__key", F.md5("text"))
+        .withColumn("__key", F.unhex(F.md5("text")))
     texts = source.select(F.col("__key").alias("key"), "text")
     copies = texts.groupBy("key").agg(F.count("key").alias("copies"), F.first("text").alias("text"))
     size = F.octet_length("text").cast("long")

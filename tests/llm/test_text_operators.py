@@ -124,17 +124,17 @@ def test_fingerprint_links_connect_what_all_pairs_do(spark, monkeypatch, block):
     assert groups(pairs) == groups(every)
 
 
-@pytest.mark.parametrize("bucket_rows", [50_000, 1])
-def test_repeats_match_brute_force(docs, texts, bucket_rows):
+@pytest.mark.parametrize("bucket_bytes", [1 << 21, 1])
+def test_repeats_match_brute_force(docs, texts, bucket_bytes):
     length, rows = 100, [*[(t or "").encode() for t in texts], (texts[9] or "").encode()]
     seen = collections.Counter(r[p:p + length] for r in rows for p in range(len(r) - length + 1))
-    keyed = docs.select(F.md5(F.coalesce("text", F.lit(""))).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    found = {r["key"]: [tuple(s) for s in r["spans"]] for r in repeats.repeated_spans(keyed, length, bucket_rows).collect()}
+    keyed = docs.select(F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    found = {bytes(r["key"]): [tuple(s) for s in r["spans"]] for r in repeats.repeated_spans(keyed, length, bucket_bytes).collect()}
     single = collections.Counter(r[p:p + length] for r in set(rows) for p in range(len(r) - length + 1))
     for raw in set(rows):
         covered = {q for p in range(len(raw) - length + 1) if single[raw[p:p + length]] > 1 for q in range(p, p + length)}
-        assert {q for a, b in found.get(hashlib.md5(raw).hexdigest(), []) for q in range(a, b)} == covered
-    if bucket_rows > 1:
+        assert {q for a, b in found.get(hashlib.md5(raw).digest(), []) for q in range(a, b)} == covered
+    if bucket_bytes > 1:
         for row in repeats.remove_repeats(docs, length).collect():
             raw = rows[row["doc_id"]]
             gone = {q for p in range(len(raw) - length + 1) if seen[raw[p:p + length]] > 1 for q in range(p, p + length)}
