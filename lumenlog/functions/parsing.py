@@ -45,6 +45,21 @@ def decimal_number(c: Column | str, precision: int = 38, scale: int = 6) -> Colu
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(f"decimal({precision},{scale})"))
 
 
+def json_object(text: Column, schema: str, corrupt: str = "_corrupt_record") -> Column:
+    """The struct that ``text`` holds as one JSON object and nothing else; NULL, or a value
+    in its field ``corrupt``, if it doesn't.  ``schema`` lists the fields, that one included.
+
+    A parser stops at an object's end.  The text is therefore read as the only element of a
+    list, which more text after the object breaks, unless that text closes the list itself:
+    where there is a bracket, a digest of the text must follow it in a second list."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt, "allowSingleQuotes": "false"}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", options)
+    seal = F.md5(text)
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
+    whole = F.when(text.contains("]"), (F.size(sealed) == 2) & (F.get(sealed, F.lit(1)) == seal)).otherwise(F.lit(True))
+    return F.get(F.filter(F.array(found), lambda x: (F.size(x) == 1) & whole), 0)[0]
+
+
 def millis17(c: Column | str) -> Column:
     """Epoch milliseconds (UTC) of a 17-digit ``yyyyMMddHHmmssSSS`` text.
 

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from lumenlog.functions.geohash import with_geohash
 from lumenlog.functions.ids import ID_COLUMNS, primary_uid
-from lumenlog.functions.parsing import DECIMAL_PATTERN
+from lumenlog.functions.parsing import DECIMAL_PATTERN, json_object
 from lumenlog.session import bounded_broadcast, scratch_path
 from lumenlog.sources.tables import read_table
 
 MAINLAND_BOX = {"lon": (73, 136), "lat": (3, 54)}
 REPLY_PREFIX = "renderReverse&&renderReverse("
-REPLY_SCHEMA = ("status int, result struct<business: string, pois: array<struct<tag: string>>>,"
-                " _corrupt_record string")
+REPLY_SCHEMA = ("status: int, result: struct<business: string, pois: array<struct<tag: string>>>,"
+                " _corrupt_record: string")
 
 
 def _number(c: Column) -> Column:
@@ -48,7 +48,7 @@ def reply_labels(replies: DataFrame) -> DataFrame:
     wrapped = body.startswith(REPLY_PREFIX)
     inner = F.when(wrapped, F.regexp_replace(F.substring(body, len(REPLY_PREFIX) + 1, 1 << 30),
                                              r"\)$", "")).otherwise(body)
-    j = F.from_json(inner, REPLY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    j = json_object(inner, REPLY_SCHEMA)
     business = F.replace(j["result"]["business"], F.lit(","), F.lit(";"))
     tags = F.array_sort(F.array_distinct(F.filter(
         F.transform(F.coalesce(j["result"]["pois"], F.array()), lambda p: p["tag"]),

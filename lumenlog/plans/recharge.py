@@ -88,15 +88,15 @@ def recharge_rollup(base: DataFrame) -> DataFrame:
         F.sum("money").alias("money"), F.sum("duration_ms").alias("duration_ms"))
 
 
-def _money(c: str = "money") -> Column:
-    return F.sum(c).cast("double").alias("money")
+def _money(exact: bool) -> Column:
+    return (F.sum("money") if exact else F.sum("money").cast("double")).alias("money")
 
 
-def recharge_daily(base: DataFrame) -> DataFrame:
-    """Orders, successes, exact money and summed duration per day."""
+def recharge_daily(base: DataFrame, exact: bool = False) -> DataFrame:
+    """Orders, successes, money and summed duration per day; ``exact`` keeps the DECIMAL."""
     return base.groupBy("day").agg(
         F.sum("total").alias("total"), F.sum("success").alias("success"),
-        _money(), F.sum("duration_ms").alias("duration_ms"))
+        _money(exact), F.sum("duration_ms").alias("duration_ms"))
 
 
 def recharge_hourly(base: DataFrame) -> DataFrame:
@@ -123,10 +123,10 @@ def recharge_by_province(base: DataFrame, provinces: DataFrame) -> DataFrame:
             .groupBy("day", "province").agg(F.sum("success").alias("success")))
 
 
-def recharge_per_minute(base: DataFrame) -> DataFrame:
+def recharge_per_minute(base: DataFrame, exact: bool = False) -> DataFrame:
     """Successful orders and their exact money per (day, hour, minute)."""
     return base.groupBy("day", "hour", "minute").agg(
-        F.sum("success").alias("success"), _money())
+        F.sum("success").alias("success"), _money(exact))
 
 
 def recharge_overview(base: DataFrame) -> DataFrame:
@@ -246,7 +246,7 @@ def recharge_events(spark: SparkSession, tables_dir: str,
 
 
 def base_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recharge_base(_events(spark, tables_dir), report="recharge_rows").select(*BASE_COLUMNS)
+    return recharge_base(_events(spark, tables_dir, "recharge_messages"), report="recharge_rows").select(*BASE_COLUMNS)
 
 
 def order_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,11 +273,11 @@ def minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recharge_overview(recharge_measures(_events(spark, tables_dir), True, "recharge_rows"))
+    return recharge_overview(recharge_measures(_events(spark, tables_dir, "recharge_messages"), True, "recharge_rows"))
 
 
 def latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recharge_latency(recharge_measures(_events(spark, tables_dir), True, "recharge_rows"))
+    return recharge_latency(recharge_measures(_events(spark, tables_dir, "recharge_messages"), True, "recharge_rows"))
 
 
 def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,9 +291,9 @@ def serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     minute and province) is checkpointed once, so the messages are parsed once
     rather than once per report."""
     fine = materialize(recharge_rollup(recharge_measures(_events(spark, tables_dir))))
-    return recharge_serving_view(recharge_daily(fine), recharge_hourly(fine),
+    return recharge_serving_view(recharge_daily(fine, exact=True), recharge_hourly(fine),
                                  recharge_by_province(fine, _provinces(spark, tables_dir)),
-                                 recharge_per_minute(fine))
+                                 recharge_per_minute(fine, exact=True))
 
 
 def province_map_for_day(spark: SparkSession, tables_dir: str, day: str = "20260303") -> DataFrame:

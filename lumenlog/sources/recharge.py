@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from lumenlog.functions.parsing import json_object
 
 # The 21 fields of a recharge message, named exactly as the JSON keys.
 RECHARGE_FIELDS = [
@@ -16,10 +17,6 @@ RECHARGE_FIELDS = [
 
 _CORRUPT = "_corrupt_record"
 
-RECHARGE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in RECHARGE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
-
 MESSAGE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 
 
@@ -27,13 +24,8 @@ def parsed_message(value: Column) -> Column:
     """The message as a struct of the 21 fields plus a corrupt-record marker.
 
     Keys match case-sensitively; a missing key gives NULL; numbers and booleans
-    are kept as their JSON text.  One parse per message.  The text is read as the only
-    element of a list, because a parser stops at an object's end: text or another object
-    after it then breaks the list."""
-    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(RECHARGE_SCHEMA),
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                         "allowSingleQuotes": "false"})
-    return F.get(F.filter(F.array(found), lambda x: F.size(x) == 1), 0)[0]
+    are kept as their JSON text."""
+    return json_object(value, ", ".join(f"{f}: string" for f in [*RECHARGE_FIELDS, _CORRUPT]), _CORRUPT)
 
 
 def is_object(parsed: Column) -> Column:

@@ -32,7 +32,7 @@ def search_minute(c: Column) -> Column:
         F.substring(c, 1, 4).cast("int"), F.substring(c, 5, 2).cast("int"),
         F.substring(c, 7, 2).cast("int"), F.substring(c, 9, 2).cast("int"),
         F.substring(c, 11, 2).cast("int"), F.lit(0).cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(F.coalesce(c.rlike(r"^[0-9]{12}$"), F.lit(False)), ts)
+    return F.when(F.coalesce(c.rlike(r"^[0-9]{12}\z"), F.lit(False)), ts)
 
 
 def search_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
