@@ -17,6 +17,8 @@ busy province and the hot minute cost one combined row per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,11 +162,11 @@ def recharge_reconciliation(base: DataFrame) -> DataFrame:
         (F.sum("delivered") - F.sum("settled.money")).cast("double").alias("repeated_money"))
 
 
-def _entries(df: DataFrame, key: Column, pairs: list[tuple[Column, Column]]) -> DataFrame:
+def _entries(df: DataFrame, key: Column, pairs: list[tuple[Column, Column]],
+             shown: Callable[[Column], Column]) -> DataFrame:
     """One ``(key, field, value)`` row per pair and input row: a single
     projection and explode, so the input is read once for all fields."""
-    entries = F.array(*[F.struct(key.alias("key"), field.alias("field"),
-                                 value.cast("bigint").cast("string").alias("value"))
+    entries = F.array(*[F.struct(key.alias("key"), field.alias("field"), shown(value))
                         for field, value in pairs])
     return df.select(F.inline(entries))
 
@@ -176,6 +178,18 @@ def recharge_serving_view(daily: DataFrame, hourly: DataFrame, by_province: Data
     ``A-<day>``: total, success, money, time; ``B-<day>``: total-HH, success-HH;
     ``C-<day>``: one field per province; ``D-<day>``: Num-HHmm, Money-HHmm.
     Money (DECIMAL or double) is truncated toward zero once, here."""
+    return _layout(daily, hourly, by_province, per_minute,
+                   lambda value: value.cast("bigint").cast("string").alias("value"))
+
+
+def recharge_totals(daily: DataFrame, hourly: DataFrame, by_province: DataFrame,
+                    per_minute: DataFrame) -> DataFrame:
+    """``(key, field, total)``: the entries of the serving view with whole sums, as doubles."""
+    return _layout(daily, hourly, by_province, per_minute, lambda value: value.cast("double").alias("total"))
+
+
+def _layout(daily: DataFrame, hourly: DataFrame, by_province: DataFrame, per_minute: DataFrame,
+            shown: Callable[[Column], Column]) -> DataFrame:
     a = F.concat(F.lit("A-"), "day")
     b = F.concat(F.lit("B-"), "day")
     c = F.concat(F.lit("C-"), "day")
@@ -184,14 +198,14 @@ def recharge_serving_view(daily: DataFrame, hourly: DataFrame, by_province: Data
     return (_entries(daily, a, [(F.lit("total"), F.col("total")),
                                 (F.lit("success"), F.col("success")),
                                 (F.lit("money"), F.col("money")),
-                                (F.lit("time"), F.col("duration_ms"))])
+                                (F.lit("time"), F.col("duration_ms"))], shown)
             .unionByName(_entries(hourly, b, [
                 (F.concat(F.lit("total-"), "hour"), F.col("total")),
-                (F.concat(F.lit("success-"), "hour"), F.col("success"))]))
-            .unionByName(_entries(by_province, c, [(F.col("province"), F.col("success"))]))
+                (F.concat(F.lit("success-"), "hour"), F.col("success"))], shown))
+            .unionByName(_entries(by_province, c, [(F.col("province"), F.col("success"))], shown))
             .unionByName(_entries(per_minute, d, [
                 (F.concat(F.lit("Num-"), hm), F.col("success")),
-                (F.concat(F.lit("Money-"), hm), F.col("money"))])))
+                (F.concat(F.lit("Money-"), hm), F.col("money"))], shown)))
 
 
 BANDS = [(0, 0, "0"), (1, 999, "1-999"), (1000, 4999, "1000-4999"), (5000, 9999, "5000-9999")]
@@ -369,6 +383,15 @@ UNION ALL SELECT 'B-' || day, 'success-' || hour, success::VARCHAR FROM h
 UNION ALL SELECT 'C-' || day, province, success::VARCHAR FROM p
 UNION ALL SELECT 'D-' || day, 'Num-' || hour || minute, success::VARCHAR FROM mi
 UNION ALL SELECT 'D-' || day, 'Money-' || hour || minute, money::VARCHAR FROM mi"""
+RECHARGE_TOTALS_SQL = f"""
+WITH b AS ({_PROVINCE_SQL}), s AS (
+  SELECT unnest([{{'key': 'A-' || day, 'field': 'total', 'n': total::DECIMAL(38,6)}}, {{'key': 'A-' || day, 'field': 'success', 'n': success}},
+    {{'key': 'A-' || day, 'field': 'money', 'n': money}}, {{'key': 'A-' || day, 'field': 'time', 'n': duration_ms}},
+    {{'key': 'B-' || day, 'field': 'total-' || hour, 'n': total}}, {{'key': 'B-' || day, 'field': 'success-' || hour, 'n': success}},
+    {{'key': 'C-' || day, 'field': province, 'n': success}},
+    {{'key': 'D-' || day, 'field': 'Num-' || hour || minute, 'n': success}}, {{'key': 'D-' || day, 'field': 'Money-' || hour || minute, 'n': money}}], recursive := true)
+  FROM b)
+SELECT key, field, sum(n)::DOUBLE AS total FROM s GROUP BY key, field"""
 PROVINCE_MAP_SQL = f"""SELECT province AS name, success AS value,
   CASE WHEN success = 0 THEN '0' WHEN success <= 999 THEN '1-999' WHEN success <= 4999 THEN '1000-4999'
        WHEN success <= 9999 THEN '5000-9999' ELSE '10000+' END AS band

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenlog.operators.ordering import top_k_per_group
-from lumenlog.streaming.sinks import BatchTable
+from lumenlog.streaming.totals import RunningTotals
 
 WINDOW_COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
@@ -54,11 +54,15 @@ def windowed_counts(events: DataFrame, length: str = "60 seconds",
                     "item", "n"))
 
 
+def _window_counts(out: str) -> RunningTotals:
+    return RunningTotals(out, WINDOW_COUNT_SCHEMA, ["window_start", "window_end", "item"], summed=False)
+
+
 def start_hot_items(lines: DataFrame, out: str, checkpoint: str, length: str = "60 seconds",
                     slide: str = "20 seconds", watermark: str | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
     counts = windowed_counts(search_events(lines), length, slide, watermark)
-    table = BatchTable(out, WINDOW_COUNT_SCHEMA)
+    table = _window_counts(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
@@ -76,6 +80,4 @@ def top_items(counts: DataFrame, k: int = 3) -> DataFrame:
 
 def hot_items(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
     """The current top ``k`` per window from the stored window counts."""
-    counts = BatchTable(out, WINDOW_COUNT_SCHEMA).read_latest(
-        spark, ["window_start", "window_end", "item"])
-    return top_items(counts, k)
+    return top_items(_window_counts(out).read(spark), k)

@@ -9,8 +9,8 @@ touched) and independent, so they are submitted as concurrent Spark jobs and a
 batch costs about one write.  A replayed batch rewrites the same partial sums,
 so no total ever doubles; a message days late simply adds to the buckets of its
 own request time, so no lateness limit or watermark is needed and the stream
-keeps no state at all.  The totals are the sums over batches, and the dashboard
-layout is computed from them on read.
+keeps no state at all.  The sums of earlier batches are merged from time to time, and the
+dashboard layout is computed from them on read.
 
 Malformed messages are counted through named observations on the stream
 (``recharge_messages``: messages / not_object; ``recharge_orders``: malformed),
@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenlog.plans.recharge import (MONEY, recharge_by_province, recharge_hourly,
-                                     recharge_measures, recharge_rollup, recharge_serving_view)
+                                     recharge_measures, recharge_rollup, recharge_serving_view,
+                                     recharge_totals)
 from lumenlog.sources.recharge import ingest_recharge_json
-from lumenlog.streaming.sinks import BatchTable
+from lumenlog.streaming.totals import MERGE_EVERY, RunningTotals
 
 _S, _L, _M = T.StringType(), T.LongType(), T.DecimalType(38, 6)
 
@@ -50,9 +51,9 @@ TABLES = {
 }
 
 
-def _tables(out: str) -> dict[str, BatchTable]:
-    return {name: BatchTable(f"{out.rstrip('/')}/{name}", schema)
-            for name, (schema, _) in TABLES.items()}
+def _tables(out: str, merge_every: int = MERGE_EVERY) -> dict[str, RunningTotals]:
+    return {name: RunningTotals(f"{out.rstrip('/')}/{name}", schema, keys, summed=True, merge_every=merge_every)
+            for name, (schema, keys) in TABLES.items()}
 
 
 def _exact_daily(fine: DataFrame) -> DataFrame:
@@ -76,18 +77,22 @@ def batch_results(fine: DataFrame, provinces: DataFrame) -> dict[str, DataFrame]
 
 def start_recharge_monitor(messages: DataFrame, provinces: DataFrame, out: str,
                            checkpoint: str, trigger: dict | None = None,
-                           parse_partitions: int | None = None) -> StreamingQuery:
+                           parse_partitions: int | None = None,
+                           merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Start the monitor over a message stream (see ``read_message_stream``).
 
     ``parse_partitions`` spreads each batch's raw messages over that many tasks
     before parsing; use it when the source hands over fewer partitions than
     there are cores (a landing folder of single files, a topic with few
-    partitions).  A topic with many partitions needs no extra shuffle."""
+    partitions).  A topic with many partitions needs no extra shuffle.
+
+    The shares of ``merge_every`` batches are merged at a time; keep to one number for the
+    life of ``out``."""
     if parse_partitions:
         messages = messages.repartition(parse_partitions)
     events = ingest_recharge_json(messages, report="recharge_messages")
     base = recharge_measures(events, report="recharge_orders")
-    tables = _tables(out)
+    tables = _tables(out, merge_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fine = recharge_rollup(batch).persist()
@@ -110,12 +115,22 @@ def start_recharge_monitor(messages: DataFrame, provinces: DataFrame, out: str,
 
 
 def monitor_totals(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """The four result tables, summed over batches."""
-    return {name: table.read_summed(spark, TABLES[name][1])
-            for name, table in _tables(out).items()}
+    """The four result tables, each with one row per key."""
+    return {name: table.read(spark) for name, table in _tables(out).items()}
 
 
 def monitor_view(spark: SparkSession, out: str) -> DataFrame:
     """The dashboard layout ``(key, field, value)`` from the monitor's totals."""
     t = monitor_totals(spark, out)
     return recharge_serving_view(t["daily"], t["hourly"], t["province"], t["minute"])
+
+
+def compact_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Merge all that the monitor has stored, then list the stored totals as ``(key, field,
+    total)``: the entries of the dashboard layout, with exact sums rather than cut ones.
+
+    Don't call it while the monitor writes to ``out``: both would merge."""
+    for table in _tables(out).values():
+        table.merge(spark, files=1)
+    t = monitor_totals(spark, out)
+    return recharge_totals(t["daily"], t["hourly"], t["province"], t["minute"])
