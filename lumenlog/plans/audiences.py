@@ -1,4 +1,4 @@
-"""Advertisers' audiences: how far they overlap, and who resembles an advertiser's clickers."""
+"""Advertisers' audiences: their size and overlap, what sets clickers apart, and who resembles them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenlog.functions.ids import ID_COLUMNS, ID_PREFIXES, primary_uid
+from lumenlog.functions.parsing import seconds19
 from lumenlog.operators.hot_keys import HOT_ROWS, join_by_key
 from lumenlog.operators.shared import shared_centres
 from lumenlog.plans.profiles import TAG_INPUTS, USER_PROFILES_SQL, user_profiles
@@ -35,6 +36,46 @@ def audience_overlap(ads: DataFrame) -> DataFrame:
                        (F.col("shared") / (F.col("users_a") + F.col("users_b") - F.col("shared"))).alias("jaccard"))
 
 
+def campaign_reach(ads: DataFrame) -> DataFrame:
+    """Shows and distinct users per advertiser, day and province, with every subtotal.
+
+    A column left out of a subtotal is NULL.  Users who saw an advertiser on two days count
+    once over both, so subtotals are counted anew, not added up: each distinct user of a group
+    is one row before the last count, which sums parts of a group before the shuffle."""
+    keys = ["advertisersid", "day", "provincename"]
+    day = F.when(seconds19("requestdate").isNotNull(), F.substring("requestdate", 1, 10))
+    shows = ads.where((F.col("requestmode") == SHOW) & (F.col("iseffective") == 1) & (F.col("advertisersid") != 0)).select(
+        "advertisersid", F.coalesce(day, F.lit("")).alias("day"), F.coalesce("provincename", F.lit("")).alias("provincename"),
+        primary_uid().alias("uid"))
+    users = shows.groupBy(*keys, "uid").agg(F.count(F.lit(1)).alias("shows"))
+    subsets = [[k for i, k in enumerate(keys) if n >> i & 1] + ["uid"] for n in range(1 << len(keys))]
+    in_groups = users.groupingSets(subsets, *keys, "uid").agg(F.grouping_id().alias("subset"), F.sum("shows").alias("shows"))
+    return in_groups.groupBy(*keys, "subset").agg(F.sum("shows").alias("shows"), F.count("uid").alias("users")).drop("subset")
+
+
+#: Advertisers of one clicker that a task pairs with the clicker's tags.
+BLOCK_ADVERTISERS = 1_000
+
+
+def audience_insights(profiles: DataFrame, clickers: DataFrame, block_advertisers: int = BLOCK_ADVERTISERS) -> DataFrame:
+    """Per advertiser and tag of its clickers: how many clickers have the tag, how many users
+    have it, and ``affinity``, the share among clickers over the share among all users.
+
+    ``profiles`` has one row per uid and tag, ``clickers`` one per advertisersid and uid.  An
+    ID shared by many devices may have clicked most advertisers; these are dealt into blocks."""
+    profiles, clickers = materialize(profiles.select("uid", "tag")), materialize(clickers)
+    blocks = clickers.groupBy("uid").agg(F.ceil(F.count("uid") / block_advertisers).cast("int").alias("blocks"))
+    clicked = clickers.join(blocks, "uid").select("uid", "advertisersid", F.pmod(F.xxhash64("advertisersid"), "blocks").cast("int").alias("block"))
+    tagged = profiles.join(blocks, "uid").select("uid", "tag", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    found = clicked.join(tagged, ["uid", "block"]).groupBy("advertisersid", "tag").agg(F.count(F.lit(1)).alias("tag_clickers"))
+    audiences = bounded_broadcast(clickers.groupBy("advertisersid").agg(F.count("uid").alias("clickers")))
+    tags = bounded_broadcast(profiles.groupBy("tag").agg(F.count("uid").alias("tag_users")))
+    users = profiles.select("uid").distinct().count()
+    return found.join(audiences, "advertisersid").join(tags, "tag").select(
+        "advertisersid", "tag", "clickers", "tag_clickers", "tag_users",
+        (F.col("tag_clickers") / F.col("clickers") / (F.col("tag_users") / F.lit(users))).alias("affinity"))
+
+
 def lookalikes(profiles: DataFrame, clickers: DataFrame, advertisersid: int | None = None) -> DataFrame:
     """``(advertisersid, uid, similarity)`` for every user of ``profiles`` (uid, tag, weight)
     who has not clicked the advertiser's ads.
@@ -73,12 +114,24 @@ def advertiser_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience_overlap(read_table(spark, tables_dir, "ad_log", REACH_INPUTS + ID_COLUMNS))
 
 
-def lookalike_users(spark: SparkSession, tables_dir: str, advertisersid: int | None = None) -> DataFrame:
-    """Prospects for one advertiser, by default the one whose ads most users clicked."""
+def reach_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaign_reach(read_table(spark, tables_dir, "ad_log", [*REACH_INPUTS, "requestdate", "provincename", *ID_COLUMNS]))
+
+
+def _profiles_and_clickers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     columns = dict.fromkeys(REACH_INPUTS + ID_COLUMNS + TAG_INPUTS)
     ads = read_table(spark, tables_dir, "ad_log", list(columns))
     profiles = user_profiles(ads, load_app_dict(read_table(spark, tables_dir, "app_dict")), read_table(spark, tables_dir, "stop_words"))
-    return lookalikes(profiles, materialize(reached_users(ads, CLICK)), advertisersid)
+    return profiles, materialize(reached_users(ads, CLICK))
+
+
+def clicker_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience_insights(*_profiles_and_clickers(spark, tables_dir))
+
+
+def lookalike_users(spark: SparkSession, tables_dir: str, advertisersid: int | None = None) -> DataFrame:
+    """Prospects for one advertiser, by default the one whose ads most users clicked."""
+    return lookalikes(*_profiles_and_clickers(spark, tables_dir), advertisersid)
 
 
 # ------------------------------------------------- reference SQL (DuckDB dialect)
@@ -99,6 +152,22 @@ SELECT a AS advertiser_a, b AS advertiser_b, na.users AS users_a, nb.users AS us
        common / (na.users + nb.users - common) AS jaccard
 FROM c JOIN n na ON na.advertisersid = a JOIN n nb ON nb.advertisersid = b"""
 
+CAMPAIGN_REACH_SQL = rf"""
+WITH s AS (SELECT advertisersid, coalesce(provincename, '') AS provincename, {_FIRST_ID} AS uid,
+  CASE WHEN regexp_full_match(requestdate, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d') AND try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+       THEN requestdate[:10] ELSE '' END AS day
+  FROM ad_log WHERE requestmode = 2 AND iseffective = 1 AND advertisersid <> 0)
+SELECT advertisersid, day, provincename, count(*)::BIGINT AS shows, count(DISTINCT uid)::BIGINT AS users
+FROM s GROUP BY CUBE (advertisersid, day, provincename)"""
+
+AUDIENCE_INSIGHTS_SQL = f"""
+WITH p AS ({USER_PROFILES_SQL}), c AS {_reached_sql(CLICK)},
+     n AS (SELECT advertisersid, count(*)::BIGINT AS clickers FROM c GROUP BY 1), t AS (SELECT tag, count(*)::BIGINT AS tag_users FROM p GROUP BY 1),
+     f AS (SELECT advertisersid, tag, count(*)::BIGINT AS tag_clickers FROM c JOIN p USING (uid) GROUP BY 1, 2)
+SELECT advertisersid, tag, clickers, tag_clickers, tag_users,
+       (tag_clickers / clickers) / (tag_users / (SELECT count(DISTINCT uid) FROM p)) AS affinity
+FROM f JOIN n USING (advertisersid) JOIN t USING (tag)"""
+
 LOOKALIKES_SQL = f"""
 WITH p AS ({USER_PROFILES_SQL}), c AS {_reached_sql(CLICK)},
      best AS (SELECT advertisersid FROM c GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),

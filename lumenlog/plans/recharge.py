@@ -351,15 +351,15 @@ WHERE coalesce(regexp_matches(requestId, '^[0-9]{{12}}'), false)
 
 
 RECHARGE_BASE_SQL = f"SELECT * REPLACE (money::DOUBLE AS money) FROM ({_base_sql(False)})"
-_PROVINCE_SQL = f"""SELECT b.*, coalesce(p.name, b.province_code, '') AS province
+PROVINCE_SQL = f"""SELECT b.*, coalesce(p.name, b.province_code, '') AS province
   FROM ({_base_sql(False)}) b LEFT JOIN province_codes p ON b.province_code = p.code"""
-RESOLVE_PROVINCE_SQL = f"SELECT request_id, province_code, province FROM ({_PROVINCE_SQL})"
+RESOLVE_PROVINCE_SQL = f"SELECT request_id, province_code, province FROM ({PROVINCE_SQL})"
 RECHARGE_DAILY_SQL = f"""SELECT day, count(*)::BIGINT AS total, sum(success)::BIGINT AS success,
   sum(money)::DOUBLE AS money, sum(duration_ms)::BIGINT AS duration_ms FROM ({_base_sql(False)}) GROUP BY day"""
 RECHARGE_HOURLY_SQL = f"""SELECT day, hour, count(*)::BIGINT AS total, sum(success)::BIGINT AS success
   FROM ({_base_sql(False)}) GROUP BY day, hour"""
 RECHARGE_BY_PROVINCE_SQL = f"""SELECT day, province, sum(success)::BIGINT AS success
-  FROM ({_PROVINCE_SQL}) GROUP BY day, province"""
+  FROM ({PROVINCE_SQL}) GROUP BY day, province"""
 RECHARGE_PER_MINUTE_SQL = f"""SELECT day, hour, minute, sum(success)::BIGINT AS success, sum(money)::DOUBLE AS money
   FROM ({_base_sql(False)}) GROUP BY day, hour, minute"""
 RECHARGE_OVERVIEW_SQL = f"""SELECT day, count(*)::BIGINT AS total, sum(success)::BIGINT AS success,
@@ -384,7 +384,7 @@ UNION ALL SELECT 'C-' || day, province, success::VARCHAR FROM p
 UNION ALL SELECT 'D-' || day, 'Num-' || hour || minute, success::VARCHAR FROM mi
 UNION ALL SELECT 'D-' || day, 'Money-' || hour || minute, money::VARCHAR FROM mi"""
 RECHARGE_TOTALS_SQL = f"""
-WITH b AS ({_PROVINCE_SQL}), s AS (
+WITH b AS ({PROVINCE_SQL}), s AS (
   SELECT unnest([{{'key': 'A-' || day, 'field': 'total', 'n': total::DECIMAL(38,6)}}, {{'key': 'A-' || day, 'field': 'success', 'n': success}},
     {{'key': 'A-' || day, 'field': 'money', 'n': money}}, {{'key': 'A-' || day, 'field': 'time', 'n': duration_ms}},
     {{'key': 'B-' || day, 'field': 'total-' || hour, 'n': total}}, {{'key': 'B-' || day, 'field': 'success-' || hour, 'n': success}},

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 
@@ -35,7 +36,10 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        # A nullable column of whole numbers holds floats in one frame and integers in the other.
+        return int(v) if v.is_integer() else round(v, 6)
+    if v is pd.NA:
+        return "nan"
     if hasattr(v, "is_nan") and hasattr(v, "as_tuple"):  # Decimal
         return round(float(v), 6)
     if hasattr(v, "to_pydatetime"):
