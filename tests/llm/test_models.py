@@ -27,9 +27,10 @@ def test_classifiers_without_labels_or_text(spark):
     assert model.score("you idiot") > 0.7 > model.score(None) and model.score("") < 0.7
 
 
-def test_neighbours_reach_nine_tenths_of_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "MIN_CANDIDATES", 1)  # so that queries skip cells of this small table
-    vectors = spark.read.parquet(f"{SF}/embeddings.parquet")
+@pytest.mark.parametrize("folder, shelf_rows", [("sf0.01", 60), ("sf0.1", 20_000)])
+def test_neighbours_reach_nine_tenths_of_brute_force(spark, monkeypatch, folder, shelf_rows):
+    monkeypatch.setattr(neighbours, "SHELF_ROWS", shelf_rows)  # cells over several shelves, too
+    vectors = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/{folder}/embeddings.parquet")
     found = neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0")).toPandas()
     table = vectors.toPandas()
     x = neighbours.unit(table["embedding"])
@@ -49,6 +50,24 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_clustered_vectors_need_few_candidates():
+    draw = np.random.default_rng(0)
+    centres = draw.normal(size=(40, 16))
+    x = neighbours.unit(list(centres[draw.integers(0, 40, 4000)] + 0.05 * draw.normal(size=(4000, 16))))
+    books = neighbours.fit_codes(x[:, :8], 9), neighbours.fit_codes(x[:, 8:], 9)
+    apart = sum(((x[:100, None, part] - book[neighbours.nearest(x[:, part], book)]) ** 2).sum(axis=2)
+                for part, book in zip((slice(8), slice(8, None)), books))
+    assert neighbours.needed_share(x, apart, 5) < 0.2
+    assert neighbours.needed_share(x[:1], apart[:1, :1], 5) == 1.0
+
+
+def test_query_ids_given_more_than_once(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0])] * 3 + [(i, [1.0, i / 10]) for i in range(1, 8)],
+                                    "vec_id long, embedding array<float>")
+    found = neighbours.nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(i, i) for i in range(1, 6)]
+
+
 def test_neighbours_beside_an_id_with_many_rows(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0])] * 8 + [(i, [1.0, 0.0]) for i in range(1, 8)],
                                     "vec_id long, embedding array<float>")
