@@ -2,7 +2,8 @@
 
 Every three consecutive lines are hashed.  A window found more than once stays at its
 first place, by doc_id and position, and goes everywhere else.  Windows overlap, so the
-positions they cover are merged before lines are cut.
+positions they cover are merged before lines are cut.  A copy that overlaps the first place
+of its own window, as in a run of equal lines, takes only the lines after it.
 """
 
 from __future__ import annotations
@@ -35,10 +36,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "digest", "pos")
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
         .where("first < last").select("window", "first")
-    later = windows.join(first, "window").where(place > F.col("first")).select("doc_id", "digest", "pos") \
-        .distinct()
-    return merged_spans(later.select("doc_id", "digest", F.col("pos").alias("start"),
-                                     (F.col("pos") + WINDOW).alias("stop")), "doc_id", "digest")
+    beside = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    start = F.when(beside, F.greatest("pos", F.col("first.pos") + WINDOW)).otherwise(F.col("pos"))
+    later = windows.join(first, "window").where(place > F.col("first")) \
+        .select("doc_id", "digest", start.alias("start"), (F.col("pos") + WINDOW).alias("stop")).distinct()
+    return merged_spans(later, "doc_id", "digest")
 
 
 def _kept_lines(lines: Column, spans: Column) -> Column:
