@@ -12,8 +12,15 @@ GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
     """Index of the value's cell when ``[low, low + span]`` is bisected ``bits``
     times, a value on a midpoint going to the upper half.  Computed in exact
-    decimal arithmetic; the top edge belongs to the last cell."""
-    a = ((value.cast("decimal(28,22)") - F.lit(str(low)).cast("decimal(28,22)"))
+    decimal arithmetic; the top edge belongs to the last cell.
+
+    Midpoints have fewer than 22 decimals, so rounding down to 22 leaves a value on its side
+    of each of them, however many decimals its text has."""
+    text = value.cast("string")
+    below = F.when(text.rlike(r"^\s*-.*\.[0-9]{22}0*[1-9]"), F.lit("1e-22").cast("decimal(28,22)")) \
+        .otherwise(F.lit(0).cast("decimal(28,22)"))
+    exact = F.regexp_replace(text, r"(\.[0-9]{22})[0-9]+", "$1").cast("decimal(28,22)") - below
+    a = ((exact.cast("decimal(28,22)") - F.lit(str(low)).cast("decimal(28,22)"))
          * F.lit(1 << bits).cast("decimal(7,0)"))
     d = F.lit(str(int(span))).cast("decimal(3,0)")
     # (a - a mod d) / d is the exact integer quotient; no rounding of a fraction.
