@@ -91,7 +91,11 @@ def recharge_rollup(base: DataFrame) -> DataFrame:
 
 
 def _money(exact: bool) -> Column:
-    return (F.sum("money") if exact else F.sum("money").cast("double")).alias("money")
+    """Summed money.  As a double it is the exact sum rounded once, or a sum of doubles where
+    absurdly large fees leave the range of the DECIMAL."""
+    if exact:
+        return F.sum("money").alias("money")
+    return F.coalesce(F.try_sum("money").cast("double"), F.sum(F.col("money").cast("double"))).alias("money")
 
 
 def recharge_daily(base: DataFrame, exact: bool = False) -> DataFrame:
