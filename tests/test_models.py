@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Observation
 
+from lumenlog.plans import tastes
 from lumenlog.plans.clicks import CONTEXT, click_prediction
 from lumenlog.plans.tastes import movie_recommendations
 
@@ -40,6 +43,28 @@ def test_equal_ratings_predict_themselves(spark):
     assert movie_recommendations(ratings.limit(0)).isEmpty()
 
 
+def test_movies_out_of_reach_are_left_unread():
+    draw = np.random.default_rng(3)
+    factors, users = (draw.normal(size=(n, 4)).astype(np.float32) for n in (4 * tastes.STEP_MOVIES, 30))
+    factors[tastes.STEP_MOVIES:] /= 1000
+    lengths = np.linalg.norm(factors.astype(float), axis=1)
+    order = np.argsort(-lengths)
+    factors, lengths, ids = factors[order], lengths[order], draw.permutation(len(order))
+    rated = [draw.choice(ids[:200], 20, replace=False).tolist() for _ in users]
+    want = users.astype(float) @ factors.T.astype(float) + 3
+    for row, seen in zip(want, rated):
+        row[np.isin(ids, seen)] = -np.inf
+    want = [ids[np.argsort(-row)[:5]].tolist() for row in want]
+    factors[2 * tastes.STEP_MOVIES:] = 1e6  # would come first if anyone looked at them
+    as_lists = pa.list_(pa.float32())
+    movies = pa.table({"id": ids, "features": pa.array(factors.tolist(), as_lists), "length": lengths})
+    batch = pa.RecordBatch.from_pydict({
+        "user_id": np.arange(len(users)), "features": pa.array(users.tolist(), as_lists), "rated": rated,
+        "length": np.linalg.norm(users.astype(float), axis=1), "bar": np.full(len(users), -np.inf)})
+    found = pa.Table.from_batches(tastes._best_unrated(movies, 3.0, 5)([batch]))
+    assert found["movie_id"].to_numpy().reshape(-1, 5).tolist() == want
+
+
 def _ads(spark, rows):
     """Ad rows of (sessionid, mode, date, advertiser); the other context is the same for all."""
     names = ["sessionid", "requestmode", "requestdate", "advertisersid", "iseffective", *CONTEXT[1:]]
