@@ -53,20 +53,27 @@ def campaign_reach(ads: DataFrame) -> DataFrame:
     return in_groups.groupBy(*keys, "subset").agg(F.sum("shows").alias("shows"), F.count("uid").alias("users")).drop("subset")
 
 
-#: Advertisers of one clicker that a task pairs with the clicker's tags.
-BLOCK_ADVERTISERS = 1_000
+#: Pairs of an advertiser and a tag of its clickers that a task counts, about.
+BLOCK_PAIRS = 1_000_000
 
 
-def audience_insights(profiles: DataFrame, clickers: DataFrame, block_advertisers: int = BLOCK_ADVERTISERS) -> DataFrame:
+def audience_insights(profiles: DataFrame, clickers: DataFrame, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
     """Per advertiser and tag of its clickers: how many clickers have the tag, how many users
     have it, and ``affinity``, the share among clickers over the share among all users.
 
     ``profiles`` has one row per uid and tag, ``clickers`` one per advertisersid and uid.  An
-    ID shared by many devices may have clicked most advertisers; these are dealt into blocks."""
+    ID shared by many devices may have clicked most advertisers and have most tags; its tags
+    are dealt into blocks, and there are as many tasks as the number of pairs calls for."""
     profiles, clickers = materialize(profiles.select("uid", "tag")), materialize(clickers)
-    blocks = clickers.groupBy("uid").agg(F.ceil(F.count("uid") / block_advertisers).cast("int").alias("blocks"))
-    clicked = clickers.join(blocks, "uid").select("uid", "advertisersid", F.pmod(F.xxhash64("advertisersid"), "blocks").cast("int").alias("block"))
-    tagged = profiles.join(blocks, "uid").select("uid", "tag", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = F.col("n_advertisers") * F.col("n_tags")
+    sizes = materialize(clickers.groupBy("uid").agg(F.count("uid").alias("n_advertisers"))
+                        .join(profiles.groupBy("uid").agg(F.count("tag").alias("n_tags")), "uid")
+                        .select("uid", pairs.alias("pairs"), F.least(F.ceil(pairs / block_pairs), "n_tags").cast("int").alias("blocks")))
+    total = sizes.agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(profiles.sparkSession.sparkContext.defaultParallelism, -(-total // block_pairs))
+    clicked = clickers.join(sizes, "uid").select("uid", "advertisersid", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    tagged = profiles.join(sizes, "uid").select("uid", "tag", F.pmod(F.xxhash64("tag"), "blocks").cast("int").alias("block"))
+    clicked, tagged = (side.repartition(tasks, "uid", "block") for side in (clicked, tagged))
     found = clicked.join(tagged, ["uid", "block"]).groupBy("advertisersid", "tag").agg(F.count(F.lit(1)).alias("tag_clickers"))
     audiences = bounded_broadcast(clickers.groupBy("advertisersid").agg(F.count("uid").alias("clickers")))
     tags = bounded_broadcast(profiles.groupBy("tag").agg(F.count("uid").alias("tag_users")))
