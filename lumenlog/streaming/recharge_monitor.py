@@ -93,9 +93,12 @@ def start_recharge_monitor(messages: DataFrame, provinces: DataFrame, out: str,
     events = ingest_recharge_json(messages, report="recharge_messages")
     base = recharge_measures(events, report="recharge_orders")
     tables = _tables(out, merge_every)
+    tasks = messages.sparkSession.sparkContext.defaultParallelism
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fine = recharge_rollup(batch).persist()
+        # A batch is small: one task per core sums it, not one per shuffle partition, each of
+        # which would report to the driver in every batch.
+        fine = recharge_rollup(batch).coalesce(tasks).persist()
         try:
             fine.count()  # parse the batch once, before the writes share it
             # The rollup is small, so each table's sums are taken in one task
