@@ -26,6 +26,8 @@ MAX_TRAINING_ROWS = 20_000
 MAX_WORDS = 1500
 LEARNT_LEXICONS = 12
 REJECT_FROM = 0.7
+#: Training documents that are spelt out as numbers at once.
+ROWS_AT_ONCE = 2000
 
 #: Plain English insults, by what they attack.
 INSULTS = {
@@ -115,15 +117,22 @@ def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 25) -> np.nd
 
 
 def fit_linear(held: np.ndarray, chance: np.ndarray, ridge: float = 0.03) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels by Newton steps."""
-    x = np.column_stack([held, np.ones(len(held))]).astype(np.float32)
-    weights = np.zeros(x.shape[1])
+    """Logistic regression on soft labels by Newton steps.  Slope and curvature are summed
+    over a few rows of the 0/1 matrix ``held`` at a time."""
+    size = held.shape[1] + 1
+    weights = np.zeros(size)
     weights[-1] = np.log((chance.sum() + 0.5) / (len(chance) - chance.sum() + 0.5))
-    keep = np.append(np.full(held.shape[1], ridge), 1e-3)
+    keep = np.append(np.full(size - 1, ridge), 1e-3)
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        bend = (x * (p * (1 - p) + 1e-4)[:, None].astype(np.float32)).T @ x + np.diag(keep)
-        step = np.linalg.solve(bend, x.T @ (p - chance) + keep * weights * np.append(np.ones(held.shape[1]), 0))
+        bend, slope = np.diag(keep), keep * weights * np.append(np.ones(size - 1), 0)
+        for at in range(0, len(held), ROWS_AT_ONCE):
+            some = held[at:at + ROWS_AT_ONCE]
+            x = np.column_stack([some, np.ones(len(some))]).astype(np.float32)
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (p - chance[at:at + ROWS_AT_ONCE])
+            x *= np.sqrt(p * (1 - p) + 1e-4)[:, None].astype(np.float32)
+            bend += x.T @ x
+        step = np.linalg.solve(bend, slope)
         weights -= step * min(1.0, 4.0 / (np.abs(step).max() + 1e-9))
     return weights[:-1].astype(np.float32), float(weights[-1])
 
@@ -150,19 +159,24 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                [*curated, *np.array_split(learnt, LEARNT_LEXICONS)]]
     voters = Voters(known, numbers)
 
-    @F.pandas_udf("array<int>")
-    def hits(text: pd.Series) -> pd.Series:
-        return pd.Series([voters.hits(t) for t in text], dtype=object)
+    size = len(known) + len(PATTERNS)
 
-    found = sample.select("label", hits("text").alias("hits")).toPandas()
-    truth = found["label"].to_numpy(int)
+    @F.pandas_udf("binary")
+    def hits(text: pd.Series) -> pd.Series:
+        def bits(own: list[int]) -> bytes:
+            row = np.zeros(size, np.uint8)
+            row[own] = 1
+            return np.packbits(row).tobytes()
+        return pd.Series([bits(voters.hits(t)) for t in text], dtype=object)
+
+    found = sample.select("label", hits("text").alias("hits")).collect()
+    truth = np.array([r["label"] for r in found], int)
     if len(set(truth.tolist())) < 2:
-        weights = np.zeros(len(known) + len(PATTERNS), np.float32)
+        weights = np.zeros(size, np.float32)
         weights[np.concatenate(numbers[:4])] = 4.0
         return Model(voters, weights, -3.0)
-    held = np.zeros((len(found), len(known) + len(PATTERNS)), np.uint8)
-    for row, own in zip(held, found["hits"]):
-        row[np.asarray(own, int)] = 1
+    packed = np.frombuffer(b"".join(r["hits"] for r in found), np.uint8).reshape(len(found), -1)
+    held = np.unpackbits(packed, axis=1, count=size)
     return Model(voters, *fit_linear(held, label_model(voters.votes(held), truth)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -112,3 +113,15 @@ def test_rare_toxic_words_keep_their_annotated_label():
     votes[70:80, 2] = votes[100:130, 3] = 1
     chance = toxicity.label_model(votes, label)
     assert ((chance > 0.5) == (label == 1)).mean() > 0.98
+
+
+def test_fitting_the_toxicity_classifier_needs_little_memory():
+    rng = np.random.default_rng(3)
+    held = (rng.random((60_000, 100), np.float32) < 0.1).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        weights, _ = toxicity.fit_linear(held, held[:, 0].astype(float))
+        assert tracemalloc.get_traced_memory()[1] < held.nbytes
+    finally:
+        tracemalloc.stop()
+    assert weights.argmax() == 0
