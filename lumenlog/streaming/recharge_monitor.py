@@ -93,11 +93,12 @@ def start_recharge_monitor(messages: DataFrame, provinces: DataFrame, out: str,
     events = ingest_recharge_json(messages, report="recharge_messages")
     base = recharge_measures(events, report="recharge_orders")
     tables = _tables(out, merge_every)
-    tasks = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, messages.sparkSession.sparkContext.defaultParallelism // 4)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A batch is small: one task per core sums it, not one per shuffle partition, each of
-        # which would report to the driver in every batch.
+        # A batch is small once its parse tasks have summed their rows: a quarter of the cores
+        # puts these sums together, not a task per shuffle partition.  Every task reports to the
+        # driver in every batch.
         fine = recharge_rollup(batch).coalesce(tasks).persist()
         try:
             fine.count()  # parse the batch once, before the writes share it
