@@ -1,14 +1,14 @@
 """Hot search items: the most searched items in sliding event-time windows.
 
 Events are ``item,yyyyMMddHHmm`` lines.  Each event falls into every window of
-``length`` sliding by ``slide`` that contains it.  Windowed counts are a
-streaming aggregate in update mode; the changed (window, item) totals are stored
-replay-safely, and the top-k per window is ranked over the stored totals, since
-Spark does not rank inside a streaming aggregate.
-
-With no watermark every event counts however late it arrives, and the state
-keeps every window.  ``watermark`` bounds that state for production feeds, at
-the price of ignoring events later than the delay.
+``length`` sliding by ``slide`` that contains it.  Each batch's counts per window and
+item are stored replay-safely and added up; the top-k per window is ranked over the
+stored totals, since Spark does not rank inside a streaming aggregate.
+
+With no watermark every event counts however late it arrives, and nothing but the
+stored totals is kept between batches.  With ``watermark`` events later than the delay
+are ignored.  Telling them apart takes a streaming aggregate, which keeps the windows
+that are still open and hands on their changed totals.
 """
 
 from __future__ import annotations
@@ -54,21 +54,23 @@ def windowed_counts(events: DataFrame, length: str = "60 seconds",
                     "item", "n"))
 
 
-def _window_counts(out: str) -> RunningTotals:
-    return RunningTotals(out, WINDOW_COUNT_SCHEMA, ["window_start", "window_end", "item"], summed=False)
+def _window_counts(out: str, summed: bool = True) -> RunningTotals:
+    return RunningTotals(out if summed else f"{out.rstrip('/')}/open_windows", WINDOW_COUNT_SCHEMA,
+                         ["window_start", "window_end", "item"], summed)
 
 
 def start_hot_items(lines: DataFrame, out: str, checkpoint: str, length: str = "60 seconds",
                     slide: str = "20 seconds", watermark: str | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
-    counts = windowed_counts(search_events(lines), length, slide, watermark)
-    table = _window_counts(out)
+    events = search_events(lines)
+    table = _window_counts(out, summed=not watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        table.write(batch if watermark else windowed_counts(batch, length, slide), batch_id)
 
-    w = (counts.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint))
+    w = (windowed_counts(events, length, slide, watermark).writeStream.outputMode("update")
+         if watermark else events.writeStream)
+    w = w.foreachBatch(write).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
@@ -80,4 +82,5 @@ def top_items(counts: DataFrame, k: int = 3) -> DataFrame:
 
 def hot_items(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
     """The current top ``k`` per window from the stored window counts."""
-    return top_items(_window_counts(out).read(spark), k)
+    counts = _window_counts(out).read(spark)  # of a stream without a watermark
+    return top_items(counts.unionByName(_window_counts(out, summed=False).read(spark)), k)
