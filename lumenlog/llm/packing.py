@@ -58,8 +58,9 @@ def _memory(tokenizer_file: str) -> WordMemory:
         out = []
         for at in range(0, len(values), 512):
             some = values[at:at + 512]
-            lines = "\n".join(u[1:] if u[0] == "\n" else " " + u for u in some)
-            ids = np.array(tokenizer.encode(lines, add_special_tokens=False).ids, "<u4")
+            lines = "\n".join([u[1:] if u[0] == "\n" else " " + u for u in some])
+            found, = tokenizer.encode_batch_fast([lines], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
             ends = np.append(np.flatnonzero(ids == newline), len(ids))
             begin, raw = 0, ids.tobytes()
             for unit, end in zip(some, ends.tolist(), strict=True):

@@ -8,6 +8,7 @@ in front of a space or line break that stands alone between two words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 #: Entries one worker process keeps; words past the limit are encoded each time.
 MEMORY_LIMIT = 350_000
@@ -58,16 +59,16 @@ class WordMemory:
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         cut = [units(t) if t else [] for t in texts]
         known = self.known
-        fresh = list(dict.fromkeys(u for us in cut if us for u in us if u not in known))
+        distinct = dict.fromkeys(chain.from_iterable(us for us in cut if us))
+        fresh = [u for u in distinct if u not in known]
         found = dict(zip(fresh, self.encode_units(fresh))) if fresh else {}
-        if len(known) + len(found) <= self.limit:
-            known.update(found)
-            look = known.__getitem__
-        else:
-            def look(unit):
-                return known.get(unit) or found[unit]
+        known.update(found)
         whole = [i for i, us in enumerate(cut) if us is None]
         rest = dict(zip(whole, self.encode_texts([texts[i] for i in whole]))) if whole else {}
         # The first unit carries a line break of its own, one id of four bytes.
-        return [rest[i] if us is None else b"".join(map(look, us))[4:]
-                for i, us in enumerate(cut)]
+        out = [rest[i] if us is None else b"".join(map(known.__getitem__, us))[4:]
+               for i, us in enumerate(cut)]
+        if len(known) > self.limit:
+            for unit in found:
+                del known[unit]
+        return out

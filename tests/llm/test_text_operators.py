@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lumenlog.llm import bpe, divergence, lines, packing, repeats, simhash
-from lumenlog.llm.wordpieces import units
+from lumenlog.llm.wordpieces import WordMemory, units
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, spans int"
@@ -196,3 +196,18 @@ def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark):
     found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_strings(spark, docs, "").collect()}
     assert all(long not in found[i] and len(found[i].split()) <= 60 for i in (0, 1))
     assert [found[2], found[3]] == texts[2:]
+
+
+def test_word_memory_stays_within_its_limit():
+    asked = []
+
+    def coded(units):
+        asked.extend(units)
+        return [(b"   0" if u[0] == "\n" else b"") + b"%4d" % len(u.strip()) for u in units]
+
+    memory = WordMemory(coded, coded, limit=4)
+    for text, ids in [("a bb ccc", b"   1   2   3"), ("a bb dddd eeeee", b"   1   2   4   5"),
+                      ("a dddd bb", b"   1   4   2"), ("eeeee dddd", b"   5   4"), (None, b"")]:
+        assert memory.ids([text]) == [ids]
+        assert len(memory.known) <= 4
+    assert collections.Counter(asked) == {"\na": 1, "bb": 1, "ccc": 1, "dddd": 2, "eeeee": 1, "\neeeee": 1}
