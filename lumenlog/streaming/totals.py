@@ -23,8 +23,8 @@ MERGE_EVERY = 20
 class RunningTotals:
     """One row of values per key under ``path``, which belongs to one stream checkpoint.
 
-    With ``summed`` a batch writes what it adds to its keys; otherwise it writes the new totals
-    of the keys that it changed, and the latest counts.  ``merge_every`` must stay the same
+    With ``summed`` a batch writes what it adds to its keys, from a query without a state;
+    otherwise it writes the new totals of the keys that it changed, and the latest counts.  ``merge_every`` must stay the same
     for the life of ``path``."""
 
     def __init__(self, path: str, schema: T.StructType, keys: list[str], summed: bool,
@@ -38,7 +38,7 @@ class RunningTotals:
         through = merged[0] if merged else -1
         if batch_id > through and batch_id not in dict(shares):
             self._store(df, f"share-{batch_id % (2 * self.merge_every)}", batch_id, files)
-        else:
+        elif not self.summed:
             df.write.format("noop").mode("overwrite").save()  # a stateful query must run all of its batch
         if batch_id - through >= self.merge_every:
             self.merge(df.sparkSession, files)

@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenlog.streaming.totals import RunningTotals
@@ -59,3 +60,11 @@ def test_failed_merge_leaves_the_totals_in_force(spark):
     assert _rows(totals.read(spark)) == [("a", 3)]
     totals.merge(spark)
     assert _rows(totals.read(spark)) == [("a", 3)]
+
+
+def test_stored_batch_is_not_computed_again(spark):
+    totals = RunningTotals(_folder(), SCHEMA, ["word"], summed=True)
+    totals.write(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+    again = spark.range(1).select(F.lit("a").alias("word"), F.raise_error(F.lit("computed")).cast("long").alias("n"))
+    totals.write(again, 0)
+    assert _rows(totals.read(spark)) == [("a", 1)]
