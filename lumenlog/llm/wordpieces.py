@@ -8,7 +8,9 @@ in front of a space or line break that stands alone between two words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, count, repeat
+
+import numpy as np
 
 #: Entries one worker process keeps; words past the limit are encoded each time.
 MEMORY_LIMIT = 350_000
@@ -41,6 +43,14 @@ def units(text: str) -> list[str] | None:
     return ("\n" + text).replace("\n", " \n").split(" ")[1:]
 
 
+def gathered(ids: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The ids of ``words`` in a row.  ``ids`` holds those of word 0, 1, ... one after the
+    other, and ``sizes`` how many each of them has."""
+    own = sizes[words]
+    ahead = np.cumsum(sizes)[words] - np.cumsum(own)  # from a place in the result to one in ids
+    return ids[np.repeat(ahead, own) + np.arange(own.sum())]
+
+
 class WordMemory:
     """Remembers the encoding of each unit, as little-endian 32-bit ids.
 
@@ -49,7 +59,8 @@ class WordMemory:
 
     def __init__(self, encode_units: Callable[[list[str]], list[bytes]],
                  encode_texts: Callable[[list[str]], list[bytes]], limit: int = MEMORY_LIMIT):
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, int] = {}  # unit -> its number
+        self.units_ids, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
         self.encode_units, self.encode_texts, self.limit = encode_units, encode_texts, limit
 
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -58,17 +69,30 @@ class WordMemory:
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         cut = [units(t) if t else [] for t in texts]
-        known = self.known
-        distinct = dict.fromkeys(chain.from_iterable(us for us in cut if us))
-        fresh = [u for u in distinct if u not in known]
-        found = dict(zip(fresh, self.encode_units(fresh))) if fresh else {}
-        known.update(found)
         whole = [i for i, us in enumerate(cut) if us is None]
         rest = dict(zip(whole, self.encode_texts([texts[i] for i in whole]))) if whole else {}
-        # The first unit carries a line break of its own, one id of four bytes.
-        out = [rest[i] if us is None else b"".join(map(known.__getitem__, us))[4:]
-               for i, us in enumerate(cut)]
-        if len(known) > self.limit:
-            for unit in found:
-                del known[unit]
-        return out
+        every = list(chain.from_iterable(us for us in cut if us))
+        numbers, sizes, ids = self._numbers(every)
+        # The first unit of a text carries a line break of its own, one id.
+        ends = np.cumsum([len(us or ()) for us in cut])
+        ends = 4 * np.append(0, np.cumsum(sizes[numbers]))[np.append(0, ends)]
+        line = gathered(ids, sizes, numbers).tobytes()
+        return [rest[i] if us is None else line[a + 4:b]
+                for i, (us, a, b) in enumerate(zip(cut, ends.tolist(), ends[1:].tolist()))]
+
+    def _numbers(self, every: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A number for each unit, and the sizes and ids of all numbered units."""
+        numbers = np.fromiter(map(self.known.get, every, repeat(-1)), np.int64, len(every))
+        places = np.flatnonzero(numbers < 0)
+        if not len(places):
+            return numbers, self.sizes, self.units_ids
+        lacking = [every[i] for i in places.tolist()]
+        fresh = dict(zip(dict.fromkeys(lacking), count(len(self.known))))
+        numbers[places] = np.fromiter(map(fresh.__getitem__, lacking), np.int64, len(lacking))
+        found = self.encode_units(list(fresh))
+        sizes = np.append(self.sizes, np.fromiter(map(len, found), np.int64, len(found)) // 4)
+        ids = np.append(self.units_ids, np.frombuffer(b"".join(found), "<u4"))
+        if len(self.known) + len(fresh) <= self.limit:
+            self.known.update(fresh)
+            self.sizes, self.units_ids = sizes, ids
+        return numbers, sizes, ids

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lumenlog.llm import bpe, divergence, lines, packing, repeats, simhash
-from lumenlog.llm.wordpieces import WordMemory, units
+from lumenlog.llm.wordpieces import WordMemory, gathered, units
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, spans int"
@@ -211,3 +211,17 @@ def test_word_memory_stays_within_its_limit():
         assert memory.ids([text]) == [ids]
         assert len(memory.known) <= 4
     assert collections.Counter(asked) == {"\na": 1, "bb": 1, "ccc": 1, "dddd": 2, "eeeee": 1, "\neeeee": 1}
+
+
+def test_ids_of_words_are_put_in_a_row():
+    ids, sizes = np.array([7, 8, 9, 5], "<u4"), np.array([2, 0, 1, 1])
+    assert gathered(ids, sizes, np.array([3, 0, 1, 0, 2])).tolist() == [5, 7, 8, 7, 8, 9]
+    assert gathered(ids, sizes, np.array([], int)).tolist() == []
+
+
+def test_long_words_keep_their_place_among_short_ones():
+    ranks = bpe.codec(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    texts = ["ab " + "long" * 20 + " cd", "", "x\n" + "y" * 60 + ", x", "two  spaces " + "z" * 50 + " end "]
+    alone = [b"".join(ranks.encode([w])[0] for w in ranks.split.findall(t)) for t in texts]
+    assert ranks.encode(texts) == alone
+    assert ranks.decode(alone) == [t.encode() for t in texts]
