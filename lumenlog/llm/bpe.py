@@ -11,14 +11,16 @@ from __future__ import annotations
 import base64
 import os
 from functools import cache
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenlog.llm.wordpieces import WordMemory, portions
+from lumenlog.llm.wordpieces import WordMemory, gathered, portions
 from lumenlog.sources.tables import read_table
 
 #: How a text falls into words that are encoded separately (published with the vocabulary).
@@ -90,11 +92,7 @@ SELECT word, token FROM (SELECT *, max(turn) OVER (PARTITION BY word) AS last FR
 WHERE turn = last ORDER BY word, pos
 """
 
-# A few long lines are put in order faster than many words; the words are cut out after.
-DECODE_IN_ORDER = """
-SELECT string_agg(piece, '' ORDER BY pos) AS pieces
-FROM tokens JOIN vocabulary USING (token) GROUP BY pos // 2048 ORDER BY pos // 2048
-"""
+DECODE_IN_ORDER = "SELECT piece FROM tokens JOIN vocabulary USING (token) ORDER BY pos"
 
 
 class Codec:
@@ -115,34 +113,28 @@ class Codec:
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self._store("merges", first=[m[0] for m in merges], second=[m[1] for m in merges],
                     rank=[m[2] for m in merges])
-        # Tokens are bytes, not characters; each byte b is kept as the character 256 + b.
-        self._store("vocabulary", token=list(ranks.values()),
-                    piece=["".join(chr(256 + b) for b in t) for t in ranks])
+        self._store("vocabulary", token=list(ranks.values()), piece=list(ranks))
         self.memory = WordMemory(self._encode_units, self._encode_texts)
-        self.words: dict[str, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
-        self.spaced = np.zeros(max(ranks.values()) + 1, bool)
-        self.size = np.zeros(len(self.spaced), np.int64)
-        self.size[list(ranks.values())] = list(map(len, ranks))
-        self.spaced[[r for t, r in ranks.items() if t[:1] == b" "]] = True
 
     def _store(self, name: str, **columns) -> None:
-        self.db.register("new_rows", pa.table({k: pa.array(v, pa.int32() if k != "piece" else pa.string())
+        self.db.register("new_rows", pa.table({k: pa.array(v, pa.int32() if k != "piece" else pa.binary())
                                                for k, v in columns.items()}))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM new_rows")
         self.db.unregister("new_rows")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
         raw = [w.encode() for w in words]
-        out: list[bytes] = [b""] * len(raw)
-        for query, long in ((MERGE_UNTIL_FIXPOINT, False), (MERGE_RUNS_UNTIL_FIXPOINT, True)):
-            places = [i for i, w in enumerate(raw) if (len(w) > LONG_WORD) == long]
-            for i, ids in zip(places, self._merge(query, [raw[i] for i in places])):
-                out[i] = ids
-        return out
-
-    def _merge(self, query: str, raw: list[bytes]) -> list[bytes]:
-        out = []
+        long = np.fromiter(map(len, raw), np.int64, len(raw)) > LONG_WORD
+        places = np.argsort(long, kind="stable")  # the long words come last
+        some = [self._merge(MERGE_UNTIL_FIXPOINT, [raw[i] for i in np.flatnonzero(~long).tolist()]),
+                self._merge(MERGE_RUNS_UNTIL_FIXPOINT, [raw[i] for i in np.flatnonzero(long).tolist()])]
+        ids, sizes = (np.concatenate([part[k] for part in some]) for k in (0, 1))
+        order = np.argsort(places)
+        return (gathered(ids, sizes, order) if long.any() else ids), sizes[order]
+
+    def _merge(self, query: str, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
         for some in portions(raw, BYTES_PER_QUERY):
             lengths = np.fromiter(map(len, some), np.int64, len(some))
             word = np.repeat(np.arange(len(some), dtype=np.int32), lengths)
@@ -152,56 +144,48 @@ class Codec:
                 "following": np.where(np.append(word[1:] == word[:-1], False),
                                       np.roll(token, -1), -1)}))
             found = self.db.execute(query).fetchnumpy()
-            ends = 4 * np.cumsum(np.bincount(found["word"], minlength=len(some)))
-            ids = np.asarray(found["token"]).astype("<u4").tobytes()
-            out += [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-        return out
+            sizes.append(np.bincount(found["word"], minlength=len(some)))
+            ids.append(np.asarray(found["token"]).astype("<u4"))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that may repeat, each encoded once."""
+        fresh = dict(zip(dict.fromkeys(pieces), count()))
+        ids, sizes = self._encode_words(list(fresh))
+        numbers = np.fromiter(map(fresh.__getitem__, pieces), np.int64, len(pieces))
+        return gathered(ids, sizes, numbers), sizes[numbers]
 
     def _encode_texts(self, texts: list[str]) -> list[bytes]:
         cut = [self.split.findall(t) for t in texts]
-        fresh = list(dict.fromkeys(w for ws in cut for w in ws if w not in self.words))
-        found = dict(zip(fresh, self._encode_words(fresh)))
-        out = [b"".join([found.get(w) or self.words[w] for w in ws]) for ws in cut]
-        if len(self.words) < self.memory.limit:
-            self.words.update((w, i) for w, i in found.items() if len(w) < 4)
-        return out
+        ids, sizes = self._encode_pieces(list(chain.from_iterable(cut)))
+        return _slices(ids.tobytes(), 4 * np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, cut)])])
 
     def _encode_units(self, units: list[str]) -> list[bytes]:
-        return self._encode_texts([u if u[0] == "\n" else " " + u for u in units])
+        # White space is found at the start of a unit alone, so they are split as one text.
+        pieces = self.split.findall("".join([u if u[0] == "\n" else " " + u for u in units]))
+        ids, sizes = self._encode_pieces(pieces)
+        first = np.flatnonzero(np.fromiter((p[0] in " \n" for p in pieces), bool, len(pieces)))
+        return _slices(ids.tobytes(), 4 * np.append(0, np.cumsum(sizes))[np.append(first, len(pieces))])
 
     def encode(self, texts) -> list[bytes]:
         return self.memory.ids(texts)
 
     def decode(self, values) -> list[bytes]:
-        """The bytes of each value's ids.  They are cut before every id whose token
-        starts with a space, so that a word seen before is not decoded again."""
-        return [text for some in portions([v or b"" for v in values]) for text in self._decode(some)]
+        """The bytes of each value's ids."""
+        return [text for some in portions([v or b"" for v in values], 4 * TOKENS_PER_QUERY)
+                for text in self._decode(some)]
 
     def _decode(self, values: list[bytes]) -> list[bytes]:
-        cut = []
-        for raw in values:
-            starts = 4 * np.flatnonzero(self.spaced[np.frombuffer(raw, "<u4")])
-            ends = [0, *starts.tolist(), len(raw)]
-            cut.append(list(map(raw.__getitem__, map(slice, ends, ends[1:]))))
-        fresh = list(dict.fromkeys(w for ws in cut for w in ws if w not in self.decoded))
-        found = dict(zip(fresh, self._decode_words(fresh)))
-        if len(self.decoded) + len(found) <= self.memory.limit:
-            self.decoded.update(found)
-            return [b"".join(map(self.decoded.__getitem__, ws)) for ws in cut]
-        known = self.decoded
-        return [b"".join([known[w] if w in known else found[w] for w in ws]) for ws in cut]
-
-    def _decode_words(self, words: list[bytes]) -> list[bytes]:
-        out = []
-        for some in portions(words, 4 * TOKENS_PER_QUERY):
-            token = np.frombuffer(b"".join(some), "<u4").astype(np.int32)
-            self.db.register("tokens", pa.table({"pos": np.arange(len(token), dtype=np.int32), "token": token}))
-            line = "".join(row[0] for row in self.db.execute(DECODE_IN_ORDER).fetchall())
-            data = line.encode("utf-16-le")[::2]
-            size = np.append(0, np.cumsum(self.size[token]))
-            ends = size[np.cumsum([0, *map(len, some)]) // 4].tolist()
-            out += map(data.__getitem__, map(slice, ends, ends[1:]))
-        return out
+        token = np.frombuffer(b"".join(values), "<u4").astype(np.int32)
+        self.db.register("tokens", pa.table({"pos": np.arange(len(token), dtype=np.int32), "token": token}))
+        pieces = self.db.sql(DECODE_IN_ORDER).to_arrow_table()["piece"].combine_chunks()
+        ends = pa.array(np.cumsum([0, *map(len, values)]) // 4, pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(ends, pieces), b"").to_pylist()
+
+
+def _slices(line: bytes, ends: np.ndarray) -> list[bytes]:
+    ends = ends.tolist()
+    return list(map(line.__getitem__, map(slice, ends, ends[1:])))
 
 
 @cache
